@@ -53,7 +53,7 @@ def is_compact_date(text: ColumnOrName) -> Column:
 def parse_compact_date(text: ColumnOrName) -> Column:
     """``yyyyMMdd`` text to a date; anything else ('00000000', '', '20230229') is NULL."""
     text = _col(text)
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def to_integer(text: ColumnOrName, dtype: str = "int") -> Column:
