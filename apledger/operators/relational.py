@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 # join falls back to whatever the planner and adaptive execution choose.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Size checks already made in this process, by plan; a plan's answer does not
+# change within a run, and re-counting the same table per join wastes a job.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a small configuration table for broadcast after checking its size.
@@ -25,9 +29,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     table over the limit is returned unmarked, so the planner keeps the
     shuffle join and the executors never receive an oversized hash table.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def latest_per_key(

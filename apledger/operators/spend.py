@@ -36,6 +36,9 @@ def document_items(lines: DataFrame, headers: DataFrame,
 
 
 def _invoice_side(invoice_lines: DataFrame) -> DataFrame:
+    """Invoice lines keyed for the match; any extra (enrichment) columns ride along."""
+    keys = {"source", "company", "fiscal_year", "invoice_no", *INVOICE_COLUMNS}
+    extra = [c for c in invoice_lines.columns if c not in keys]
     return invoice_lines.select(
         F.col("source").alias("_inv_source"),
         F.col("company").alias("_inv_company"),
@@ -43,6 +46,7 @@ def _invoice_side(invoice_lines: DataFrame) -> DataFrame:
         F.col("invoice_no"),
         E.short_line_number("invoice_line_no").alias("_inv_line"),
         *INVOICE_COLUMNS,
+        *extra,
     )
 
 

@@ -12,6 +12,7 @@ policy; nothing here deletes data.
 from __future__ import annotations
 
 import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,20 @@ _VERSION = re.compile(r"^version=(.+)$")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for durable intermediate data (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder for durable data (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name a folder every executor can reach; an
+    unset value is an error. Only a single-machine ``local`` session without
+    the setting gets a fresh folder of its own, recorded in the session so
+    later calls reuse it.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError("set spark.checkpoint.dir to a folder all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder all executors share")
+        path = tempfile.mkdtemp(prefix="apledger-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
