@@ -4,6 +4,8 @@ ledger, plus the investigative jobs that follow items to their approvals.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +57,10 @@ def source_ledger(spark: SparkSession, data_dir: str, source: str = "alder", as_
     return build_ledger(ledger_inputs(tables(spark, data_dir)), chosen, as_of, grain)
 
 
-def _default_target(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/{name}"
+def _default_target(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Table folder in the shared directory, one per input folder."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{name}_{tag}"
 
 
 def _version_of(as_of) -> str:
@@ -71,7 +75,7 @@ def publish_ledger(spark: SparkSession, data_dir: str, target: str | None = None
     rerunning a stopped run with the same version rewrites that version.
     Returns the published table as read back.
     """
-    target = target or _default_target(spark, "ledger")
+    target = target or _default_target(spark, "ledger", data_dir)
     publish_version(consolidated_ledger(spark, data_dir, as_of), target, version or _version_of(as_of))
     return read_published(spark, target)
 
@@ -115,7 +119,7 @@ def ledger_incremental_upsert(spark: SparkSession, data_dir: str, target: str |
     the rest are carried over, and the result is published as a new finished
     version. The first run publishes the full ledger.
     """
-    target = target or _default_target(spark, "ledger")
+    target = target or _default_target(spark, "ledger", data_dir)
     fresh = consolidated_ledger(spark, data_dir, as_of)
     version = version or _version_of(as_of)
     previous = [v for v in finished_versions(spark, target) if v != version]
@@ -166,7 +170,7 @@ def recent_vendor_items(spark: SparkSession, data_dir: str, target: str | None =
     the previous version of ``target`` in one step, and a rerun for the same
     run date rewrites the same version.
     """
-    target = target or _default_target(spark, "recent_vendor_items")
+    target = target or _default_target(spark, "recent_vendor_items", data_dir)
     publish_version(recent_vendor_items_frame(tables(spark, data_dir), as_of), target, _version_of(as_of))
     return read_published(spark, target)
 
