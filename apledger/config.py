@@ -71,6 +71,8 @@ class SourceProfile:
     require_vendor_group  drop lines whose vendor is unknown or out of scope
     vendor_rules          per-company vendor restrictions; empty = none
     constants             output columns overwritten with a fixed value
+    renames               per entity, the source's drifted column names mapped
+                          to the common names, applied when conforming extracts
     """
 
     source: str
@@ -83,6 +85,7 @@ class SourceProfile:
     require_vendor_group: bool = True
     vendor_rules: tuple[VendorRule, ...] = ()
     constants: dict[str, str] = field(default_factory=dict)
+    renames: dict[str, dict[str, str]] = field(default_factory=dict)
 
     @property
     def output_label(self) -> str:
@@ -92,12 +95,16 @@ class SourceProfile:
 # Placeholder text some sources write over PO function and service approver.
 PLACEHOLDER_CONSTANTS = {"po_function": "NA", "service_approver": "NA"}
 
+# Line number column as most sources deliver it.
+LINE_ITEM_RENAME = {"posted_lines": {"line_item": "line_no"}}
+
 # The nine sources of the consolidated ledger and their switches.
 DEFAULT_PROFILES: tuple[SourceProfile, ...] = (
     SourceProfile("alder", system_id="alder"),
     SourceProfile("birch", system_id="birch", exclude_on_company=False,
-                  constants=PLACEHOLDER_CONSTANTS),
-    SourceProfile("cedar", system_id="cedar", constants=PLACEHOLDER_CONSTANTS),
+                  constants=PLACEHOLDER_CONSTANTS, renames=LINE_ITEM_RENAME),
+    SourceProfile("cedar", system_id="cedar", constants=PLACEHOLDER_CONSTANTS,
+                  renames=LINE_ITEM_RENAME),
     SourceProfile("dogwood", system_id="dogwood", constants=PLACEHOLDER_CONSTANTS),
     SourceProfile(
         "elm",
@@ -111,6 +118,7 @@ DEFAULT_PROFILES: tuple[SourceProfile, ...] = (
             VendorRule("7100"),
         ),
         constants=PLACEHOLDER_CONSTANTS,
+        renames=LINE_ITEM_RENAME,
     ),
     SourceProfile(
         "fir",
@@ -123,12 +131,15 @@ DEFAULT_PROFILES: tuple[SourceProfile, ...] = (
             VendorRule("1000"),
         ),
         constants=PLACEHOLDER_CONSTANTS,
+        renames=LINE_ITEM_RENAME,
     ),
-    SourceProfile("ginkgo", system_id="ginkgo", constants=PLACEHOLDER_CONSTANTS),
+    SourceProfile("ginkgo", system_id="ginkgo", constants=PLACEHOLDER_CONSTANTS,
+                  renames=LINE_ITEM_RENAME),
     SourceProfile("hazel", system_id="hazel", require_vendor_group=False,
-                  constants=PLACEHOLDER_CONSTANTS),
+                  constants=PLACEHOLDER_CONSTANTS,
+                  renames={**LINE_ITEM_RENAME, "parked_headers": {"internal_ref": "posting_date"}}),
     SourceProfile("ivy", system_id="ivy", invoice_match="optional",
-                  constants=PLACEHOLDER_CONSTANTS),
+                  constants=PLACEHOLDER_CONSTANTS, renames=LINE_ITEM_RENAME),
 )
 
 

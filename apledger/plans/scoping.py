@@ -159,8 +159,8 @@ FROM sources s
 """
 
 
-def document_lookup(spark: SparkSession, data_dir: str, source: str = "alder", company: str = "1000",
-                    doc_no: str = "0000000001", fiscal_year: str = "2025") -> DataFrame:
+def document_lookup(spark: SparkSession, data_dir: str, source: str = "elm", company: str = "7200",
+                    doc_no: str = "5100002499", fiscal_year: str = "2024") -> DataFrame:
     """Every stored line of one document, posted and parked, all versions."""
     t = tables(spark, data_dir)
     key = dict(source=source, company=company, doc_no=doc_no, fiscal_year=fiscal_year)
@@ -169,6 +169,15 @@ def document_lookup(spark: SparkSession, data_dir: str, source: str = "alder", c
     return posted.unionByName(parked, allowMissingColumns=True).select(*LINE_COLUMNS, "parked")
 
 
+DOCUMENT_LOOKUP_SQL = """
+SELECT *, false AS parked FROM posted_lines
+WHERE source = 'elm' AND company = '7200' AND doc_no = '5100002499' AND fiscal_year = '2024'
+UNION ALL BY NAME
+SELECT *, true AS parked FROM parked_lines
+WHERE source = 'elm' AND company = '7200' AND doc_no = '5100002499' AND fiscal_year = '2024'
+"""
+
+
 def ordered_version_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted lines sorted by source, company, document, year, line ascending
     and change stamp descending: the order in which versions are reviewed."""
@@ -177,6 +186,12 @@ def ordered_version_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.posted_lines.orderBy(*order)
 
 
+ORDERED_VERSION_LISTING_SQL = """
+SELECT * FROM posted_lines
+ORDER BY source, company, doc_no, fiscal_year, line_no NULLS FIRST, changed_at DESC NULLS LAST
+"""
+
+
 def repeated_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: rows, distinct rows over all columns, and exact repeats."""
     posted = tables(spark, data_dir).posted_lines
