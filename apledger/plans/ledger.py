@@ -107,7 +107,7 @@ def upsert_documents(old: DataFrame, new: DataFrame) -> DataFrame:
     changed = changed_documents(old, new)
     kept = old.join(changed, keys, "left_anti")
     replaced = new.join(changed, keys, "left_semi")
-    return kept.unionByName(replaced)
+    return kept.unionByName(replaced).select(*new.columns)
 
 
 def ledger_incremental_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
