@@ -1,9 +1,9 @@
 """Source profiles and run parameters.
 
 Each ERP source differs from the others in a handful of switches. They live
-here as data, so one plan serves every source: the switches become columns of
-a small profile table joined on ``source``, and no per-source branch of the
-plan exists.
+here as data, so one plan serves every source: each switch becomes a literal
+condition on ``source`` (for instance ``source IN ('elm', 'hazel')``) inside
+the shared plan, and no per-source branch of the plan exists.
 """
 
 from __future__ import annotations

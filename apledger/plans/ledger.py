@@ -47,6 +47,12 @@ def consolidated_ledger(spark: SparkSession, data_dir: str, as_of=None, grain: s
     return build_ledger(ledger_inputs(tables(spark, data_dir)), profiles, as_of, grain)
 
 
+def line_grain_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The consolidated ledger with every line kept: each line carries its own
+    document's latest workflow; nothing is collapsed across lines or years."""
+    return consolidated_ledger(spark, data_dir, as_of, grain="line")
+
+
 def source_ledger(spark: SparkSession, data_dir: str, source: str = "alder", as_of=None,
                   grain: str = "document",
                   profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES) -> DataFrame:
