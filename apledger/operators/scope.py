@@ -9,6 +9,7 @@ no shuffle of the data.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +39,32 @@ def distinct_scope_values(rules: DataFrame, dims: Sequence[str] = SCOPE_DIMENSIO
     return long.where(F.col("value").isNotNull()).distinct()
 
 
+# Allow-lists already built in this job, by the rules DataFrame they came
+# from; each entry lives as long as that DataFrame and is released with it.
+_SCOPE_SETS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
 def scope_sets(rules: DataFrame) -> DataFrame:
-    """One row per source: allowed companies, ledger accounts and vendor groups."""
+    """One row per source: allowed companies, ledger accounts and vendor groups.
+
+    Built once per rules DataFrame and cached: a job tests scope in several
+    places, and each test would otherwise re-aggregate the rules in its own
+    shuffle stage. The rules are read once per job, so all tests of a job see
+    the same snapshot of the configuration.
+    """
+    if "company_scope" in rules.columns:
+        return rules
+    cached = _SCOPE_SETS.get(rules)
+    if cached is not None:
+        return cached
+    sets = _build_scope_sets(rules).cache()
+    sets.count()
+    _SCOPE_SETS[rules] = sets
+    weakref.finalize(rules, sets.unpersist)
+    return sets
+
+
+def _build_scope_sets(rules: DataFrame) -> DataFrame:
     values = distinct_scope_values(rules)
     return values.groupBy("source").agg(
         *[
