@@ -121,8 +121,8 @@ def classify_spend(items: DataFrame, invoice_lines: DataFrame,
     """Tag items LIV (one row per matching invoice line) or FI.
 
     FI rows are the items of document groups with no matched item; the
-    unmatched items of a partly matched group vanish, as in the reporting
-    rule this reproduces. Sources whose invoice match is optional tag every
+    unmatched items of a partly matched group are not reported, as the
+    reporting rule requires. Sources whose invoice match is optional tag every
     item LIV, unmatched ones once with NULL invoice columns.
     """
     optional, _ = _profile_lists(profiles)

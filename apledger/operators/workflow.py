@@ -85,8 +85,8 @@ def attach_object_workflow(rows: DataFrame, links: DataFrame, work_items: DataFr
 def collapse_documents(rows: DataFrame, tiebreak=()) -> DataFrame:
     """Among rows with a workflow, keep one per (source, company, doc_no).
 
-    Same-numbered documents of different fiscal years collapse, as in the
-    reporting rule this reproduces: the greatest work item id wins (NULL
+    Same-numbered documents of different fiscal years collapse, as the
+    reporting rule requires: the greatest work item id wins (NULL
     last), then the greater fiscal year, then the posted form, then
     ``tiebreak``. Rows without a workflow all stay. One window serves both:
     rows without a workflow never compete because the flag is in the key.

@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL the tests run in DuckDB.
+"""Shared pieces of the expected-result SQL the tests run in DuckDB.
 
-The reference SQL states each job's result in the plain form (EXISTS, NOT
+The expected-result SQL states each job's result in the plain form (EXISTS, NOT
 EXISTS, UNION ALL), independently of the one-pass DataFrame plans, over views
 named like the tables. Run date: the default as-of date, 2026-12-31, so the
 first fiscal year kept is 2024.

@@ -1,4 +1,4 @@
-"""Bag comparison of a Spark DataFrame with reference SQL run in DuckDB."""
+"""Bag comparison of a Spark DataFrame with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL (run in DuckDB) as a bag of rows, on the
+"""Each job equals its expected-result SQL (run in DuckDB) as a bag of rows, on the
 smallest data folder and on the folder of odd rows (nulls, repeats, dirty keys)."""
 
 from __future__ import annotations
