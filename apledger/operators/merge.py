@@ -48,7 +48,7 @@ def posted_side(posted: DataFrame, rules: DataFrame, as_of=None,
     is_versioned = F.col("source").isin(versioned)
     plain = posted.where(~is_versioned)
     pre = S.filter_fiscal_years(posted.where(is_versioned), as_of)
-    pre = S.drop_scope(S.with_scope(pre, rules).where(S.in_company_scope()))
+    pre = S.filter_by_scope(pre, rules, ("company",))
     newest = latest_line_versions(pre)
     return union_padded(
         S.scoped_lines(plain, rules, as_of),
@@ -66,6 +66,11 @@ def doc_keys(df: DataFrame) -> DataFrame:
     return df.select(*DOC_KEY).distinct()
 
 
+def exclude_superseded(fallback: DataFrame, primary: DataFrame, keys=DOC_KEY) -> DataFrame:
+    """Fallback rows whose key has no primary row (anti join on distinct keys)."""
+    return fallback.join(primary.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def merge_lines(posted: DataFrame, parked: DataFrame) -> DataFrame:
     """Posted rows, plus parked rows of documents without a posted row.
 
@@ -73,7 +78,7 @@ def merge_lines(posted: DataFrame, parked: DataFrame) -> DataFrame:
     apart. Repeated rows stay.
     """
     posted_rows = posted.select(*LINE_COLUMNS).withColumn("parked", F.lit(False))
-    survivors = parked.join(doc_keys(posted), DOC_KEY, "left_anti").withColumn("parked", F.lit(True))
+    survivors = exclude_superseded(parked, posted).withColumn("parked", F.lit(True))
     return union_padded(posted_rows, survivors).select(*LINE_COLUMNS, "parked")
 
 
@@ -90,7 +95,7 @@ def merge_headers(headers: DataFrame) -> DataFrame:
     """Posted headers, plus parked headers of documents without a kept posted header."""
     posted_rows = headers.where(~F.col("parked"))
     parked_rows = headers.where(F.col("parked"))
-    survivors = parked_rows.join(doc_keys(posted_rows), DOC_KEY, "left_anti")
+    survivors = exclude_superseded(parked_rows, posted_rows)
     return posted_rows.unionByName(survivors)
 
 

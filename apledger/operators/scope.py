@@ -112,21 +112,57 @@ def filter_vendor_lines(df: DataFrame, parked: bool = False) -> DataFrame:
 def scoped_lines(lines: DataFrame, rules: DataFrame, as_of=None, parked: bool = False) -> DataFrame:
     """Vendor lines of in-scope companies and accounts within the year cutoff."""
     kept = filter_fiscal_years(filter_vendor_lines(lines, parked), as_of)
-    return drop_scope(with_scope(kept, rules).where(in_company_scope() & in_account_scope()))
+    return filter_by_scope(kept, rules, ("company", "gl_account"))
 
 
 def scoped_headers(headers: DataFrame, rules: DataFrame, as_of=None) -> DataFrame:
     """Posted and parked headers of in-scope companies within the year cutoff."""
-    kept = filter_fiscal_years(headers, as_of)
-    return drop_scope(with_scope(kept, rules).where(in_company_scope()))
+    return filter_by_scope(filter_fiscal_years(headers, as_of), rules, ("company",))
 
 
 def in_scope_vendors(vendors: DataFrame, rules: DataFrame) -> DataFrame:
     """Vendor master rows whose vendor group is on the source's list."""
-    scoped = with_scope(vendors, rules).where(
-        F.coalesce(F.array_contains("vendor_group_scope", F.col("vendor_group")), F.lit(False))
-    )
-    return drop_scope(scoped)
+    return filter_by_scope(vendors, rules, ("vendor_group",))
+
+
+def filter_by_scope(df: DataFrame, rules: DataFrame, dims=("company",)) -> DataFrame:
+    """Rows whose values are on the source's allow-lists for ``dims``.
+
+    ``gl_account`` passes for sources without account rules; a NULL value
+    never matches.
+    """
+    tests = {
+        "company": in_company_scope(),
+        "gl_account": in_account_scope(),
+        "vendor_group": F.coalesce(F.array_contains("vendor_group_scope", F.col("vendor_group")), F.lit(False)),
+    }
+    cond = F.lit(True)
+    for d in dims:
+        cond = cond & tests[d]
+    return drop_scope(with_scope(df, rules).where(cond))
+
+
+def filter_by_length(df: DataFrame, col: str, op: str, n: int) -> DataFrame:
+    """Rows whose ``col`` length compares to ``n`` with ``op`` ('=', '!=', '<', '>')."""
+    length = F.length(col)
+    cond = {"=": length == n, "!=": length != n, "<": length < n, ">": length > n}[op]
+    return df.where(cond)
+
+
+def filter_ranges(df: DataFrame, col: str, ranges=(), extras=()) -> DataFrame:
+    """Rows whose text ``col`` lies in one of the inclusive ``ranges`` or equals
+    one of ``extras`` (text comparison, NULL fails)."""
+    cond = F.lit(False)
+    for low, high in ranges:
+        cond = cond | F.col(col).between(low, high)
+    if extras:
+        cond = cond | F.col(col).isin(list(extras))
+    return df.where(F.coalesce(cond, F.lit(False)))
+
+
+def split_by_null(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
+    """(rows where ``col`` is NULL, rows where it is not)."""
+    return df.where(F.col(col).isNull()), df.where(F.col(col).isNotNull())
 
 
 def filter_in_list(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from apledger import config
 from apledger.functions import expressions as E
-from apledger.operators.relational import null_safe_join_key
+from apledger.operators.relational import bounded_broadcast, null_safe_join_key
 from apledger.schemas import DOC_KEY
 
 INVOICE_COLUMNS = ["invoice_line_no", "po_no", "po_item", "invoice_ref_doc"]
@@ -137,6 +137,40 @@ def classify_spend(items: DataFrame, invoice_lines: DataFrame,
     return tagged.withColumns(null_invoice).drop("_matched", "_group_matched", "invoice_no")
 
 
+def po_backed_items(items: DataFrame, invoice_lines: DataFrame, po_items: DataFrame) -> DataFrame:
+    """Items of PO documents matched to their invoice lines, with PO item data, tagged LIV."""
+    matched = matched_invoice_lines(items, invoice_lines).drop("invoice_no")
+    return enrich_po_item(matched, po_items).withColumn("spend_type", F.lit(config.PO_BACKED))
+
+
+def exclude_po_documents(items: DataFrame, po_backed: DataFrame, keys=("source", "company", "doc_no")) -> DataFrame:
+    """Non-PO candidates whose partial document key has no PO-backed row.
+
+    The plain anti-join form of the suppression rule; ``classify_spend``
+    computes the same result in one pass with a window.
+    """
+    return items.join(po_backed.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def join_currency_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:
+    """Left join the source's multiplier for the row's document currency."""
+    right = bounded_broadcast(
+        factors.select(
+            F.col("source_label").alias("_f_source"), F.col("currency").alias("_f_currency"),
+            "factor", F.lit(True).alias("_factor_matched"),
+        )
+    )
+    cond = (rows["source"] == right["_f_source"]) & (rows["currency"] == right["_f_currency"])
+    joined = rows.join(right, cond, "left").drop("_f_source", "_f_currency")
+    return joined.withColumn("_factor_matched", F.coalesce("_factor_matched", F.lit(False)))
+
+
+def map_organisation(items: DataFrame, org_map: DataFrame) -> DataFrame:
+    """Inner join business, sub-business and region on source label and company."""
+    org = bounded_broadcast(org_map.withColumnRenamed("source_label", "source"))
+    return items.join(org, ["source", "company"], "inner")
+
+
 def partial_match_losses(items: DataFrame, invoice_lines: DataFrame,
                          profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES) -> DataFrame:
     """Items dropped by suppression: unmatched while their group matched."""

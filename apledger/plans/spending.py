@@ -12,7 +12,6 @@ from apledger.functions import expressions as E
 from apledger.operators import merge as M
 from apledger.operators import scope as S
 from apledger.operators import spend as SP
-from apledger.operators.relational import bounded_broadcast
 from apledger.plans.common import tables
 from apledger.plans.sql_common import (
     CLASSIFIED, ITEM_COLS, ITEMS, MATCHED, MERGED, PO_TYPES, doc_key_eq, invoice_match,
@@ -194,8 +193,7 @@ WHERE source NOT IN ('elm', 'fir')
 def organisation_mapping(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Merged lines with business, sub-business and region of their company."""
     t, lines, _ = merged_lines_and_headers(spark, data_dir, as_of)
-    org = bounded_broadcast(t.org_map.withColumnRenamed("source_label", "source"))
-    return lines.join(org, ["source", "company"], "inner").select(
+    return SP.map_organisation(lines, t.org_map).select(
         *ITEM_KEY, "business", "sub_business", "org_region"
     )
 
@@ -224,26 +222,13 @@ FROM merged_lines
 """
 
 
-def join_currency_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:
-    """Left join the source's multiplier for the row's document currency."""
-    right = bounded_broadcast(
-        factors.select(
-            F.col("source_label").alias("_f_source"), F.col("currency").alias("_f_currency"),
-            "factor", F.lit(True).alias("_factor_matched"),
-        )
-    )
-    cond = (rows["source"] == right["_f_source"]) & (rows["currency"] == right["_f_currency"])
-    joined = rows.join(right, cond, "left").drop("_f_source", "_f_currency")
-    return joined.withColumn("_factor_matched", F.coalesce("_factor_matched", F.lit(False)))
-
-
 def currency_rescaled_amounts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Signed document amount rescaled by the source's currency multiplier."""
     t, lines, heads = merged_lines_and_headers(spark, data_dir, as_of)
     rows = lines.join(heads.select(*DOC_KEY, "currency"), DOC_KEY, "inner").withColumn(
         "signed_doc_amount", E.signed_amount("doc_amount")
     )
-    joined = join_currency_factors(rows, t.currency_factors)
+    joined = SP.join_currency_factors(rows, t.currency_factors)
     return joined.select(
         *ITEM_KEY, "currency", "signed_doc_amount", "factor",
         E.scaled_amount("signed_doc_amount", "factor", "_factor_matched").alias("scaled_doc_amount"),

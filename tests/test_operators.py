@@ -1,0 +1,76 @@
+"""Small operators on hand-built rows (all values made up for the tests)."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from apledger.operators import relational as R
+from apledger.operators import scope as S
+from apledger.operators import spend as SP
+from apledger.operators import workflow as W
+from apledger.sources.conform import project_columns, replace_columns, tag_rows
+from builders import table
+
+
+def test_projection_tagging_and_replacement(spark):
+    df = spark.createDataFrame([("a", "x")], "k string, ref string")
+    out = project_columns(df, {"invoice_ref_doc": "ref", "sheet_no": "ref", "key": "k"})
+    assert out.columns == ["invoice_ref_doc", "sheet_no", "key"] and out.first()["sheet_no"] == "x"
+    tagged = tag_rows(df, {"spend_type": "LIV", "system_id": "s1"})
+    assert tagged.first()["spend_type"] == "LIV"
+    rep = replace_columns(df.withColumn("k_new", F.lit("b")), copy={"k2": "k"}, drop=["ref"],
+                          rename={"k_new": "k"})
+    assert sorted(rep.columns) == ["k", "k2"] and rep.first()["k"] == "b"
+
+
+def test_length_range_null_filters(spark):
+    df = spark.createDataFrame([("0000100001",), ("0000100004",), ("0000100009",), (None,), ("12",)],
+                               "v string")
+    kept = S.filter_ranges(df, "v", ranges=[("0000100001", "0000100003")], extras=["0000100009"])
+    assert sorted(r[0] for r in kept.collect()) == ["0000100001", "0000100009"]
+    assert S.filter_by_length(df, "v", "<", 10).count() == 1
+    nulls, values = S.split_by_null(df, "v")
+    assert nulls.count() == 1 and values.count() == 4
+
+
+def test_link_and_item_filters_and_plain_joins(spark):
+    links = table(spark, "workflow_links", [
+        dict(source="s", object_key="K", link_type="99", link_task_id="WS1", workflow_id="1"),
+        dict(source="s", object_key="K", link_type="099", link_task_id="WS1", workflow_id="2"),
+        dict(source="s", object_key="K", link_type="x", link_task_id="WS1", workflow_id="3"),
+        dict(source="s", object_key="K", link_type="99", link_task_id="ws1", workflow_id="4"),
+    ])
+    assert sorted(r["workflow_id"] for r in W.filter_workflow_links(links).collect()) == ["1", "2"]
+    items = table(spark, "work_items", [
+        dict(source="s", workflow_id="1", work_item_id="10", work_item_type="W"),
+        dict(source="s", workflow_id="1", work_item_id="11", work_item_type="K"),
+        dict(source="s", workflow_id="1", work_item_id="12", work_item_type=None),
+    ])
+    assert W.filter_work_items(items, ("W", "K")).count() == 2
+    rows = spark.createDataFrame([("s", "K"), ("s", "Z")], "source string, object_key string")
+    linked = W.link_workflows(rows, links)
+    assert linked.count() == 3
+    assert W.join_work_items(linked, items).where(F.col("workflow_id") == "1").count() == 3
+
+
+def test_plain_suppression_form_and_max_per_key(spark):
+    items = spark.createDataFrame([("s", "C1", "D1"), ("s", "C2", "D1"), ("s", "C1", "D2")],
+                                  "source string, company string, doc_no string")
+    po = spark.createDataFrame([("s", "C1", "D1")], "source string, company string, doc_no string")
+    left = SP.exclude_po_documents(items, po)
+    assert sorted(tuple(r) for r in left.collect()) == [("s", "C1", "D2"), ("s", "C2", "D1")]
+    assert SP.exclude_po_documents(items, po, keys=("source", "doc_no")).count() == 1
+    m = R.max_per_key(spark.createDataFrame([("a", 1), ("a", 3)], "k string, v int"), ["k"], F.col("v"), "m")
+    assert m.first()["m"] == 3
+    c = R.count_distinct_per(spark.createDataFrame([("a", "1"), ("a", None), ("a", "1")], "k string, v string"),
+                             ["k"], "v", "n")
+    assert c.first()["n"] == 1
+
+
+def test_latest_with_ties_and_merge_with_precedence(spark):
+    df = spark.createDataFrame([("a", 2), ("a", 2), ("a", 1), ("b", 5)], "k string, v int")
+    assert R.latest_with_ties(df, ["k"], [F.col("v").desc()]).count() == 3
+    primary = spark.createDataFrame([("a", 1)], "k string, v int")
+    fallback = spark.createDataFrame([("a", 9), ("b", 2), ("b", 2)], "k string, v int")
+    merged = R.merge_with_precedence(primary, fallback, ["k"])
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 1, False), ("b", 2, True), ("b", 2, True)]
