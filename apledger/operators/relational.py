@@ -7,6 +7,7 @@ only each partition's local winners cross the network.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 # join falls back to whatever the planner and adaptive execution choose.
 BROADCAST_ROW_LIMIT = 100_000
 
-# Size checks already made in this process, by plan; a plan's answer does not
-# change within a run, and re-counting the same table per join wastes a job.
-_SIZE_CHECKS: dict[tuple, bool] = {}
+# Size checks already made, by DataFrame object: a job that joins the same
+# configuration DataFrame several times counts it once. A new read (a new
+# job) is checked afresh, so a table that grew is never broadcast on an old
+# answer.
+_SIZE_CHECKS: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -29,12 +32,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     table over the limit is returned unmarked, so the planner keeps the
     shuffle join and the executors never receive an oversized hash table.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    checks = _SIZE_CHECKS.setdefault(df, {})
+    if max_rows not in checks:
+        checks[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if checks[max_rows] else df
 
 
 def latest_per_key(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from apledger.functions import expressions as E
 from apledger.operators import merge as M
 from apledger.plans.common import tables
 from apledger.plans.sql_common import MERGED_HEADERS, SCOPE, SCOPED_HEADERS, to_date, to_int
-from apledger.sources.publish import publish_version
+from apledger.sources.publish import publish_version, read_published, shared_dir
 
 HEADER_DATES = ("posting_date", "doc_date", "entry_date")
 EMPTY_DATE_MARKERS = ("", "00000000")
@@ -74,18 +77,22 @@ def invalid_header_dates(headers: DataFrame) -> DataFrame:
 
 
 def invalid_date_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
-                            version: str = "current") -> DataFrame:
-    """Header date values set aside for repair.
+                            version: str = "current", write: bool = True) -> DataFrame:
+    """Header date values set aside for repair, written as their own table.
 
-    With ``quarantine_path`` the rows are also written there as their own
-    table (a finished version replaces the previous one in one step); the
-    headers themselves continue unchanged through every other job.
+    The table goes to ``quarantine_path`` (by default a folder of the shared
+    checkpoint directory named after the input); a finished version replaces
+    the previous one in one step. The headers themselves continue unchanged
+    through every other job. ``write=False`` only returns the rows.
     """
     bad = invalid_header_dates(tables(spark, data_dir).doc_headers)
-    if quarantine_path is None:
+    if not write:
         return bad
+    if quarantine_path is None:
+        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        quarantine_path = f"{shared_dir(spark)}/date_quarantine_{tag}"
     publish_version(bad, quarantine_path, version)
-    return spark.read.parquet(f"{quarantine_path.rstrip('/')}/version={version}")
+    return read_published(spark, quarantine_path)
 
 
 INVALID_DATE_QUARANTINE_SQL = "\nUNION ALL\n".join(
