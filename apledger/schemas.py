@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 AMOUNT = DecimalType(18, 2)
@@ -60,7 +60,7 @@ POSTED_ONLY_FIELDS = (
         StructField("quantity", QUANTITY, True),
     ]
     + _strings("client")
-    + [StructField("changed_at", TimestampType(), True)]
+    + [StructField("changed_at", TimestampNTZType(), True)]
 )
 
 POSTED_LINES = StructType(LINE_COMMON_FIELDS + POSTED_ONLY_FIELDS)

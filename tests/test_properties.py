@@ -161,3 +161,14 @@ def test_ordered_listing_is_sorted(spark, small):
         return tuple("" if r[k] is None else r[k] for k in keys), -r["changed_at"].timestamp()
 
     assert [order(r) for r in rows] == sorted(order(r) for r in rows)
+
+
+def test_change_stamps_do_not_depend_on_the_session_time_zone(spark, odd):
+    from oracle import assert_same_bag, duck
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same_bag(scoping.latest_line_versions(spark, odd), duck(odd), scoping.LATEST_LINE_VERSIONS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
