@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from apledger import config
 from apledger.functions import expressions as E
-from apledger.operators.relational import latest_per_key, null_safe_join_key
+from apledger.operators.relational import bounded_broadcast, latest_per_key, null_safe_join_key
 
 OBJECT = ["source", "object_key"]
 ITEM_COLUMNS = ["work_item_id", "work_item_type", "work_item_status", "task_id", "task_text",
@@ -91,20 +91,40 @@ def latest_work_item_per_workflow(work_items: DataFrame,
     return latest_per_key(eligible, ["source", "workflow_id"], order)
 
 
-def object_workflows(links: DataFrame, work_items: DataFrame) -> DataFrame:
+def agent_lists(agents: DataFrame) -> DataFrame:
+    """(source, work_item_id) -> the item's assigned agents, repeats kept.
+
+    A work item has a handful of assignments, so the list stays small however
+    large the table grows; partial aggregation builds it map-side.
+    """
+    return agents.groupBy("source", "work_item_id").agg(F.collect_list("agent_id").alias("agent_ids"))
+
+
+def object_workflows(links: DataFrame, work_items: DataFrame, agents: DataFrame | None = None) -> DataFrame:
     """One row per linked object: latest workflow id plus its latest item's columns.
 
     Both sides are already one row per key, so this join cannot multiply rows;
-    a workflow without an eligible item keeps NULL item columns.
+    a workflow without an eligible item keeps NULL item columns. With
+    ``agents`` the row also carries its item's agent list (``agent_ids``).
     """
     wf = latest_workflow_per_object(links).drop("link_rows")
     items = latest_work_item_per_workflow(work_items).select("source", "workflow_id", *ITEM_COLUMNS)
+    if agents is not None:
+        items = items.join(agent_lists(agents), ["source", "work_item_id"], "left")
     return wf.join(items, ["source", "workflow_id"], "left")
 
 
-def attach_object_workflow(rows: DataFrame, links: DataFrame, work_items: DataFrame) -> DataFrame:
+def attach_object_workflow(rows: DataFrame, links: DataFrame, work_items: DataFrame,
+                           agents: DataFrame | None = None) -> DataFrame:
     """Left join rows carrying ``object_key`` to their object's workflow."""
-    return rows.join(object_workflows(links, work_items), OBJECT, "left")
+    return rows.join(object_workflows(links, work_items, agents), OBJECT, "left")
+
+
+def explode_agents(rows: DataFrame) -> DataFrame:
+    """One row per entry of ``agent_ids``; rows without agents keep one row
+    with NULL ``agent_id``. Same rows as :func:`expand_agents`, without a
+    shuffle of the expanded rows."""
+    return rows.select("*", F.explode_outer("agent_ids").alias("agent_id")).drop("agent_ids")
 
 
 def collapse_documents(rows: DataFrame, tiebreak=()) -> DataFrame:
@@ -155,5 +175,9 @@ def agent_directory_names(directory: DataFrame) -> DataFrame:
 
 
 def name_agents(rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """Left join agent names on the alias, case-sensitive."""
-    return rows.join(agent_directory_names(directory), "agent_id", "left")
+    """Left join agent names on the alias, case-sensitive.
+
+    The directory holds people, not transactions; it is broadcast when its
+    checked size allows.
+    """
+    return rows.join(bounded_broadcast(agent_directory_names(directory)), "agent_id", "left")
