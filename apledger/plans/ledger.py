@@ -20,7 +20,8 @@ from apledger.operators import workflow as W
 from apledger.operators.ledger import LedgerInputs, build_ledger
 from apledger.plans.common import tables
 from apledger.plans.sql_common import (
-    ELIGIBLE_LINKS, PO_TYPES, doc_key_eq, invoice_match, to_date, to_int,
+    ELIGIBLE_LINKS, LATEST_ITEM, LATEST_WORKFLOW, MERGED_HEADERS, MERGED_LINES, PARKED_SIDE,
+    PO_TYPES, POSTED_SIDE, SCOPE, SCOPED_HEADERS, doc_key_eq, invoice_match, to_date, to_int,
 )
 from apledger.schemas import DOC_KEY, LINE_KEY, PARKED_COLUMNS
 from apledger.sources.publish import (
@@ -152,6 +153,26 @@ def workflow_attribution_line_grain(spark: SparkSession, data_dir: str, as_of=No
     )
 
 
+WORKFLOW_ATTRIBUTION_LINE_GRAIN_SQL = "WITH" + ",".join(
+    [SCOPE, POSTED_SIDE, PARKED_SIDE, MERGED_LINES, SCOPED_HEADERS, MERGED_HEADERS, ELIGIBLE_LINKS,
+     LATEST_WORKFLOW, LATEST_ITEM]
+) + f""",
+keyed AS (
+  SELECT l.source, l.company, l.doc_no, l.fiscal_year, l.line_no, l.parked, h.parked AS header_parked,
+         CASE WHEN length(h.reference_key) = 18
+              THEN substr(h.reference_key, 11, 4) || substr(h.reference_key, 1, 10) || substr(h.reference_key, 15, 4)
+              ELSE h.reference_key END AS object_key
+  FROM merged_lines l JOIN merged_headers h ON {doc_key_eq('l', 'h')}
+  WHERE h.reference_key IS NOT NULL
+)
+SELECT k.*, w.workflow_id, i.work_item_id, i.work_item_type, i.work_item_status, a.agent_id
+FROM keyed k
+LEFT JOIN latest_workflow w ON w.source = k.source AND w.object_key = k.object_key
+LEFT JOIN latest_item i ON i.source = w.source AND i.workflow_id = w.workflow_id
+LEFT JOIN work_item_agents a ON a.source = i.source AND a.work_item_id = i.work_item_id
+"""
+
+
 def recent_vendor_items_frame(t: LedgerTables, as_of=None) -> DataFrame:
     """Recent vendor items, posted or still parked, without scope rules."""
     posted = S.filter_fiscal_years(S.filter_vendor_lines(t.posted_lines), as_of)
