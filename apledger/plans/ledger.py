@@ -131,7 +131,7 @@ def ledger_incremental_upsert(spark: SparkSession, data_dir: str, target: str |
     version = version or _version_of(as_of)
     previous = [v for v in finished_versions(spark, target) if v != version]
     if previous:
-        old = spark.read.parquet(f"{target.rstrip('/')}/version={previous[-1]}")
+        old = read_published(spark, target, version=previous[-1])
         fresh = upsert_documents(old, fresh.select(*old.columns))
     publish_version(fresh, target, version)
     return read_published(spark, target)

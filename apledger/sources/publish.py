@@ -1,22 +1,25 @@
 """Publishing a table so that readers switch from one complete version to the
 next in one step.
 
-Each run writes ``<base>/version=<id>`` in full; Spark's commit protocol marks
-a finished write with ``_SUCCESS``. Readers take the greatest finished version,
+Each run writes ``<base>/version=<id>/run=<token>`` in full, into a folder no
+earlier run used; Spark's commit protocol marks a finished write with
+``_SUCCESS``. Readers take the newest finished run of the greatest version,
 so they see either the previous table or the new one, never a half-written
-one. Rerunning the same version id after a stop rewrites that version and
-yields the same table. Old versions are left for the operator's retention
-policy; nothing here deletes data.
+one. Rerunning a stopped run with the same version id writes a new run of
+that version and yields the same table. Nothing here deletes data: old
+versions and abandoned runs are left for the operator's retention policy.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^version=(.+)$")
+_RUN = re.compile(r"^run=[0-9a-f]+$")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,31 +46,53 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _finished_runs(spark: SparkSession, version_dir) -> list:
+    """(finish time, path) of the runs under one version folder that completed."""
+    fs = version_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm = spark.sparkContext._jvm
+    runs = []
+    for status in fs.listStatus(version_dir):
+        if status.isDirectory() and _RUN.match(status.getPath().getName()):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                runs.append((fs.getFileStatus(marker).getModificationTime(), status.getPath().toString()))
+    return sorted(runs)
+
+
 def finished_versions(spark: SparkSession, base: str) -> list[str]:
-    """Version ids under ``base`` whose write completed, in ascending order."""
+    """Version ids under ``base`` with at least one completed run, in ascending order."""
     fs, root = _fs(spark, base)
     if not fs.exists(root):
         return []
-    jvm = spark.sparkContext._jvm
     found = []
     for status in fs.listStatus(root):
         match = _VERSION.match(status.getPath().getName())
-        if status.isDirectory() and match:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(match.group(1))
+        if status.isDirectory() and match and _finished_runs(spark, status.getPath()):
+            found.append(match.group(1))
     return sorted(found)
 
 
+def published_path(spark: SparkSession, base: str, version: str | None = None) -> str:
+    """Folder of the newest finished run of ``version`` (default: the greatest)."""
+    versions = finished_versions(spark, base)
+    if version is None:
+        if not versions:
+            raise FileNotFoundError(f"no finished version under {base}")
+        version = versions[-1]
+    elif version not in versions:
+        raise FileNotFoundError(f"no finished run of version {version} under {base}")
+    _, vdir = _fs(spark, f"{base.rstrip('/')}/version={version}")
+    return _finished_runs(spark, vdir)[-1][1]
+
+
 def publish_version(df: DataFrame, base: str, version: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as version ``version`` of the table at ``base``; returns its path."""
-    path = f"{base.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write ``df`` as a new run of version ``version`` of the table at ``base``."""
+    path = f"{base.rstrip('/')}/version={version}/run={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
-def read_published(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
-    """The newest finished version of the table at ``base``."""
-    versions = finished_versions(spark, base)
-    if not versions:
-        raise FileNotFoundError(f"no finished version under {base}")
-    return spark.read.format(fmt).load(f"{base.rstrip('/')}/version={versions[-1]}")
+def read_published(spark: SparkSession, base: str, fmt: str = "parquet",
+                   version: str | None = None) -> DataFrame:
+    """The newest finished run of the greatest (or the given) version at ``base``."""
+    return spark.read.format(fmt).load(published_path(spark, base, version))

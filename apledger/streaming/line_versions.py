@@ -13,14 +13,17 @@ Design
 * The state and the source offsets live in the checkpoint, so a restarted
   query resumes where it stopped without losing or double-applying a batch.
 * Each micro-batch's updated keys are written to the line table under
-  ``batch_id=<n>``; a retried batch rewrites the same folder, so the write is
-  idempotent. The table is merge-on-read: :func:`read_newest_lines` returns one
-  row per key (the newest version across batches), and
-  :func:`compact_line_table` rewrites it to exactly that.
+  ``batch_id=<n>/attempt=<token>``, a folder no other attempt uses, so nothing
+  is ever overwritten. The table is merge-on-read: :func:`read_newest_lines`
+  returns one row per key (the newest version across batches), which also
+  absorbs a batch that was written twice because it was retried, and
+  :func:`compact_line_table` writes exactly that to a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +47,8 @@ def _batch_writer(table_path: str):
     base = table_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt=a{attempt}")
 
     return write
 
@@ -82,5 +86,5 @@ def read_newest_lines(spark: SparkSession, table_path: str) -> DataFrame:
 
 def compact_line_table(spark: SparkSession, table_path: str, target_path: str) -> DataFrame:
     """Write the current contents (one row per key) as a plain table at ``target_path``."""
-    read_newest_lines(spark, table_path).write.mode("overwrite").parquet(target_path)
+    read_newest_lines(spark, table_path).write.mode("errorifexists").parquet(target_path)
     return spark.read.parquet(target_path)

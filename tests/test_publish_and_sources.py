@@ -27,11 +27,14 @@ def test_versions_switch_only_when_finished(spark, tmp_path):
     base = str(tmp_path / "t")
     publish_version(spark.range(3), base, "0001")
     publish_version(spark.range(5), base, "0002")
-    os.makedirs(os.path.join(base, "version=0003"))
+    os.makedirs(os.path.join(base, "version=0003", "run=abc"))
     assert finished_versions(spark, base) == ["0001", "0002"]
     assert read_published(spark, base).count() == 5
-    publish_version(spark.range(5), base, "0002")
-    assert read_published(spark, base).count() == 5
+    first = publish_version(spark.range(5), base, "0002")
+    rerun = publish_version(spark.range(7), base, "0002")
+    assert first != rerun and os.path.exists(first.removeprefix("file:"))
+    assert read_published(spark, base).count() == 7
+    assert read_published(spark, base, version="0001").count() == 3
 
 
 def test_publish_and_incremental_upsert(spark, odd, tmp_path):
