@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from apledger import config
 from apledger.operators import merge as M
 from apledger.operators import spend as SP
+from apledger.operators import workflow as W
 from builders import header, parked, posted, table
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -84,3 +85,59 @@ def test_posted_over_parked_equals_its_plain_definition(spark, posted_keys, park
     want = Counter([(d, n, False) for d, n in posted_keys]
                    + [(d, n, True) for d, n in parked_keys if d not in posted_docs])
     assert got == want
+
+
+wf_ids = st.integers(min_value=1, max_value=6)
+link_rows = st.lists(st.tuples(st.sampled_from(["K1", "K2", "K3"]), wf_ids,
+                               st.sampled_from(["99", "01"]), st.sampled_from(["WS1", "TS1"])), max_size=8)
+work_item_rows = st.lists(st.tuples(wf_ids, st.integers(min_value=1, max_value=40),
+                               st.sampled_from(["W", "F", "B"])), max_size=10, unique_by=lambda t: t[1])
+head_rows = st.lists(st.tuples(st.sampled_from(["D1", "D2"]), years, st.sampled_from(["K1", "K2", "K3", "K4"]),
+                               st.booleans()), min_size=1, max_size=6,
+                     unique_by=lambda t: (t[0], t[1], t[3]))
+
+
+def _model_document_workflow(heads, links, items):
+    eligible = [(k, w) for k, w, t, task in links if t == "99" and task.startswith("WS")]
+    latest = {}
+    for k, w in eligible:
+        latest[k] = max(latest.get(k, 0), w)
+    best_item = {}
+    for w, i, typ in items:
+        if typ in ("W", "F"):
+            best_item[w] = max(best_item.get(w, 0), i)
+    rows = []
+    for doc, year, key, is_parked in heads:
+        w = latest.get(key)
+        rows.append((doc, year, is_parked, w, best_item.get(w) if w else None))
+    with_wf = [r for r in rows if r[3] is not None]
+    out = [r for r in rows if r[3] is None]
+    for doc in {r[0] for r in with_wf}:
+        group = [r for r in with_wf if r[0] == doc]
+        group.sort(key=lambda r: (-(r[4] or -1), -int(r[1]), r[2]))
+        out.append(group[0])
+    return Counter(out)
+
+
+@SETTINGS
+@given(head_rows, link_rows, work_item_rows)
+def test_document_workflow_equals_its_plain_definition(spark, heads, links, items):
+    def wid(n):
+        return f"{n:012d}"
+
+    head_df = table(spark, "doc_headers", [
+        header(doc_no=d, fiscal_year=y, reference_key=k, parked=p) for d, y, k, p in heads])
+    keyed = M.normalised_reference_keys(head_df)
+    link_df = table(spark, "workflow_links", [
+        dict(source="alder", object_key=k, workflow_id=wid(w), link_type=t, link_task_id=task)
+        for k, w, t, task in links])
+    item_df = table(spark, "work_items", [
+        dict(source="alder", workflow_id=wid(w), work_item_id=wid(i), work_item_type=typ) for w, i, typ in items])
+    got = W.collapse_documents(W.attach_object_workflow(keyed, link_df, item_df)).collect()
+    bag = Counter(
+        (r["doc_no"], r["fiscal_year"], r["parked"],
+         int(r["workflow_id"]) if r["workflow_id"] else None,
+         int(r["work_item_id"]) if r["work_item_id"] else None)
+        for r in got
+    )
+    assert bag == _model_document_workflow(heads, links, items)
