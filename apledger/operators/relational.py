@@ -34,10 +34,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     checks = _SIZE_CHECKS.setdefault(df, {})
     if max_rows not in checks:
-        checks[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+        known = checks.get("rows")
+        rows = known if known is not None else df.limit(max_rows + 1).count()
+        checks[max_rows] = rows <= max_rows
     return F.broadcast(df) if checks[max_rows] else df
 
 
+def record_size(df: DataFrame, rows: int) -> DataFrame:
+    """Note a DataFrame's known row count, so a later size check needs no job."""
+    _SIZE_CHECKS[df] = {"rows": rows}
+    return df
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],

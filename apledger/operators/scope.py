@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from apledger import config
 from apledger.config import SourceProfile
 from apledger.functions import expressions as E
-from apledger.operators.relational import bounded_broadcast
+from apledger.operators.relational import bounded_broadcast, record_size
 from apledger.schemas import VENDOR_RULES
 
 SCOPE_DIMENSIONS = ("company", "gl_account", "vendor_group")
 
+# Number of sources of vendor-rule frames built from the profiles here; the
+# grouped rules then have that many rows, known without a job.
+_SOURCE_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
 
 def distinct_scope_values(rules: DataFrame, dims: Sequence[str] = SCOPE_DIMENSIONS) -> DataFrame:
     """(source, dimension, value) for every non-NULL rule entry, once each.
@@ -58,7 +62,7 @@ def scope_sets(rules: DataFrame) -> DataFrame:
     if cached is not None:
         return cached
     sets = _build_scope_sets(rules).cache()
-    sets.count()
+    record_size(sets, sets.count())
     _SCOPE_SETS[rules] = sets
     weakref.finalize(rules, sets.unpersist)
     return sets
@@ -195,7 +199,9 @@ def vendor_rules_frame(spark: SparkSession, profiles: Sequence[SourceProfile]) -
         for p in profiles
         for r in p.vendor_rules
     ]
-    return spark.createDataFrame(rows, VENDOR_RULES)
+    frame = spark.createDataFrame(rows, VENDOR_RULES)
+    _SOURCE_COUNTS[frame] = len({r[0] for r in rows})
+    return frame
 
 
 def apply_vendor_rules(items: DataFrame, rules: DataFrame) -> DataFrame:
@@ -209,6 +215,9 @@ def apply_vendor_rules(items: DataFrame, rules: DataFrame) -> DataFrame:
     rule_sets = rules.groupBy("source").agg(
         F.collect_list(F.struct("company", "vendor_from", "vendor_to")).alias("_vendor_rules")
     )
+    known = _SOURCE_COUNTS.get(rules)
+    if known is not None:
+        record_size(rule_sets, known)
     joined = items.join(bounded_broadcast(rule_sets), "source", "left")
     allowed = F.exists(
         "_vendor_rules",
