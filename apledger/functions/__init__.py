@@ -1,0 +1 @@
+"""Column expressions used across the ledger."""

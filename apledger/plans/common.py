@@ -1,16 +1,12 @@
-"""Shared plumbing of the jobs: table access and run parameters."""
+"""Shared plumbing of the jobs: table access."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from apledger import config
 from apledger.sources.tables import LedgerTables
 
 
 def tables(spark: SparkSession, data_dir: str) -> LedgerTables:
+    """The tables of ``data_dir``, each read once with its declared schema."""
     return LedgerTables(spark, data_dir)
-
-
-def cutoff(as_of=None) -> int:
-    return config.cutoff_year(as_of)

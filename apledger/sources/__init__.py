@@ -1,0 +1 @@
+"""Readers, catalog resolution, conforming of source extracts and versioned publishing."""
