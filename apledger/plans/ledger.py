@@ -54,6 +54,31 @@ def line_grain_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return consolidated_ledger(spark, data_dir, as_of, grain="line")
 
 
+def document_totals(ledger_rows: DataFrame) -> DataFrame:
+    """Per document: ledger rows, and lines and amounts over distinct lines.
+
+    A line repeats once per assigned agent; those copies differ only in the
+    agent columns. Dropping the agent columns and de-duplicating leaves one
+    row per distinct line, so the totals count each line once. (Identical
+    repeated deliveries collapse with them; lines that differ in any other
+    column, such as a company mapped to two businesses, still count twice.)
+    """
+    keys = ["source", "company", "doc_no", "fiscal_year"]
+    rows = ledger_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("ledger_rows"))
+    lines = ledger_rows.drop("agent_id", "agent_name").distinct().groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum("doc_amount").alias("doc_amount"),
+        F.sum("local_amount").alias("local_amount"),
+    )
+    return rows.join(lines, keys, "inner")
+
+
+def ledger_document_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per document of the consolidated ledger: rows, distinct lines and their
+    rescaled document and local amounts, free of agent fan-out."""
+    return document_totals(consolidated_ledger(spark, data_dir, as_of))
+
+
 def source_ledger(spark: SparkSession, data_dir: str, source: str = "alder", as_of=None,
                   grain: str = "document",
                   profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES) -> DataFrame:
