@@ -127,7 +127,7 @@ def explode_agents(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.explode_outer("agent_ids").alias("agent_id")).drop("agent_ids")
 
 
-def collapse_documents(rows: DataFrame, tiebreak=()) -> DataFrame:
+def collapse_documents(rows: DataFrame, tiebreak=(), spread=()) -> DataFrame:
     """Among rows with a workflow, keep one per (source, company, doc_no).
 
     Same-numbered documents of different fiscal years collapse, as the
@@ -137,7 +137,11 @@ def collapse_documents(rows: DataFrame, tiebreak=()) -> DataFrame:
     rows without a workflow never compete because the flag is in the key.
     """
     has_wf = F.col("workflow_id").isNotNull()
-    w = Window.partitionBy("source", "company", "doc_no", has_wf).orderBy(
+    # Rows without a workflow are never ranked; keying them by their own row
+    # instead of the document keeps a large document from filling one task.
+    own_row = F.xxhash64("fiscal_year", "parked", *[F.col(c) for c in spread]).cast("string")
+    group = F.when(has_wf, F.lit("")).otherwise(own_row)
+    w = Window.partitionBy("source", "company", "doc_no", has_wf, group).orderBy(
         E.numeric_id("work_item_id").desc_nulls_last(),
         F.col("work_item_id").desc_nulls_last(),
         E.to_integer("fiscal_year").desc_nulls_last(),
