@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apledger import config
@@ -109,11 +109,26 @@ def with_match_flags(items: DataFrame, invoice_lines: DataFrame,
     """
     _, no_company = _profile_lists(profiles)
     joined = join_invoice_lines(items, invoice_lines, "left")
-    matched = F.col("invoice_no").isNotNull()
-    group = Window.partitionBy(*exclusion_group(no_company))
-    return joined.withColumn("_matched", matched).withColumn(
-        "_group_matched", F.max(F.col("_matched")).over(group)
+    _, company, _ = exclusion_group(no_company)
+    flagged = joined.withColumns({
+        "_matched": F.col("invoice_no").isNotNull(),
+        "_grp_company": F.coalesce(company, F.lit("")),
+    })
+    # A grouped aggregate (partial on the map side) joined back, instead of a
+    # window: a document group holding most rows is combined in every task,
+    # and the join back is split by adaptive skew handling. The aggregate
+    # reads the same joined rows without a filter, so Spark reuses their
+    # shuffles rather than computing them twice.
+    groups = flagged.groupBy(
+        F.col("source").alias("_g_source"), F.col("_grp_company").alias("_g_company"),
+        F.col("doc_no").alias("_g_doc"),
+    ).agg(F.max("_matched").alias("_group_matched"))
+    cond = (
+        (flagged["source"] == groups["_g_source"])
+        & (flagged["_grp_company"] == groups["_g_company"])
+        & (flagged["doc_no"] == groups["_g_doc"])
     )
+    return flagged.join(groups, cond, "inner").drop("_g_source", "_g_company", "_g_doc", "_grp_company")
 
 
 def classify_spend(items: DataFrame, invoice_lines: DataFrame,
