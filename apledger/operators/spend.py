@@ -1,10 +1,11 @@
 """Spend classification: purchase-order backed (LIV) versus non-PO (FI) items,
 and the lookups that enrich them.
 
-Classification is one pass: items are left-joined to their logistics invoice
-lines once, matched rows become LIV, and unmatched rows become FI only when no
-item of their document group matched (the document-level suppression rule).
-There is no second scan of the items and no anti join of two branches.
+Classification: items are left-joined to their logistics invoice lines once,
+matched rows become LIV, and unmatched rows become FI only when no item of
+their document group matched (the document-level suppression rule). The
+group flag is a partial aggregate over the same joined rows, joined back, so
+it needs no anti join of two branches and is safe for very large groups.
 """
 
 from __future__ import annotations
