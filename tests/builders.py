@@ -1,4 +1,4 @@
-"""Small hand-built tables for tests; unspecified columns are NULL."""
+"""Small hand-built tables for tests (all values made up for the tests); unspecified columns are NULL."""
 
 from __future__ import annotations
 

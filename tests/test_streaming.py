@@ -1,4 +1,4 @@
-"""The newest-line-version stream: any arrival order, late versions, restarts."""
+"""The newest-line-version stream: any arrival order, late versions, restarts (rows made up for the tests)."""
 
 from __future__ import annotations
 
