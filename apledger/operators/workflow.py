@@ -67,10 +67,16 @@ def latest_workflow_per_object(links: DataFrame) -> DataFrame:
 
 
 def latest_workflow_ties(links: DataFrame) -> DataFrame:
-    """Every eligible link row whose id equals its object's greatest id."""
+    """Every eligible link row whose id equals its object's greatest id.
+
+    The greatest id per object is a partial aggregate joined back, so an
+    object with very many link rows is combined map-side and its join can be
+    split, where a window would hold it in one task.
+    """
     eligible = eligible_links(links).withColumn("_n", E.numeric_id("workflow_id"))
-    top = F.max("_n").over(Window.partitionBy(*OBJECT))
-    return eligible.withColumn("_top", top).where(F.col("_n") == F.col("_top")).drop("_n", "_top")
+    top = eligible.groupBy(*OBJECT).agg(F.max("_n").alias("_top"))
+    tied = eligible.join(top, OBJECT, "inner").where(F.col("_n") == F.col("_top"))
+    return tied.select(*links.columns)
 
 
 def workflow_rank_columns(links: DataFrame) -> DataFrame:
