@@ -34,3 +34,8 @@ def rows_with_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """
     small = keys.count() <= BROADCAST_KEYS
     return df.join(F.broadcast(keys) if small else keys, on, "left_semi")
+
+
+def join_table(df: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join a computed table with one row per key: broadcast while it is small, by a shuffle beyond that."""
+    return df.join(F.broadcast(table) if table.count() <= BROADCAST_KEYS else table, on, how)
