@@ -124,3 +124,31 @@ def hashed_shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
     starts = np.arange(run_offsets[-1]) + np.repeat(offsets[:-1] - run_offsets[:-1], n_runs)
     ends = starts + np.repeat(np.minimum(size, n_words), n_runs)
     return _hash_runs(words, starts, ends) if len(starts) else words[:0], run_offsets
+
+
+_SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+
+
+def hashed_units(texts: pa.Array) -> Iterator[tuple]:
+    """Yield (first row, row, start, stop, words, hash) of the lines and sentences of a text column.
+
+    A unit ends at a line break, or at a blank after a full stop, exclamation or
+    question mark. It reaches from its first word to its last; ``start`` and
+    ``stop`` count characters within the row's text.
+    """
+    for first, data, edges in _passes(texts):
+        starts, ends = _word_edges(data, edges)
+        if not len(starts):
+            continue
+        hashes = _hash_runs(_LETTER[data], starts, ends)
+        row = np.searchsorted(edges, starts, side="right") - 1
+        breaks = np.concatenate(([0], np.cumsum(data == 10)))
+        opens = np.ones(len(starts), dtype=bool)
+        opens[1:] = (row[1:] != row[:-1]) | _SENTENCE_END[data[ends[:-1] - 1]] | (breaks[starts[1:]] != breaks[starts[:-1]])
+        begin = np.flatnonzero(opens)
+        end = np.append(begin[1:], len(starts))
+        # UTF-8 bytes 10xxxxxx continue a character.
+        characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+        base = characters[edges[row[begin]]]
+        yield (first, row[begin], characters[starts[begin]] - base, characters[ends[end - 1]] - base,
+               end - begin, _hash_runs(hashes, begin, end))
