@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apledger.llm.components import connected_components
-from apledger.llm.storage import cut, read_corpus, rows_with_keys
+from apledger.llm.storage import cut, read_corpus, rows_with_keys, with_tidy_shuffles
 from apledger.llm.words import hashed_shingles, hashed_words, mix
 
 SHINGLE_WORDS = 5
@@ -132,6 +132,7 @@ def _candidates(shared: DataFrame, sketches: DataFrame, order: F.Column) -> Data
     )
 
 
+@with_tidy_shuffles
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,27 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_tidy_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let Spark delete the shuffle files of each query when it ends, while ``operator`` works on its first argument.
+
+    An operator that repeats its steps would otherwise fill the disks, as the
+    files usually stay until the driver collects its garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @wraps(operator)
+    def run(df: DataFrame, *args, **options) -> DataFrame:
+        conf = df.sparkSession.conf
+        before = conf.get(setting, "false")
+        conf.set(setting, "true")
+        try:
+            return operator(df.select("*"), *args, **options)
+        finally:
+            conf.set(setting, before)
+
+    return run
+
+
 def rows_with_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows of ``df`` whose key is in ``keys`` (already computed, one column).
 
