@@ -79,16 +79,16 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield first, hashes, np.searchsorted(starts, edges)
 
 
-def hashed_words_and_endings(texts: pa.Array, ending: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """As hashed_words, with the hash of each word's last bytes (``ending`` at most) before the offsets."""
+def hashed_words_and_parts(texts: pa.Array, first_bytes: int = 0, last_bytes: int = 0) -> Iterator[tuple]:
+    """As hashed_words, with the hash of a part of each word before the offsets: its first or its last bytes, so many at most."""
     for first, data, edges in _passes(texts):
         starts, ends = _word_edges(data, edges)
-        if len(starts):
-            letters = _LETTER[data]
-            hashes, tails = _hash_runs(letters, starts, ends), _hash_runs(letters, np.maximum(starts, ends - ending), ends)
-        else:
-            hashes = tails = np.empty(0, dtype=np.uint64)
-        yield first, hashes, tails, np.searchsorted(starts, edges)
+        if not len(starts):
+            yield first, np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint64), np.zeros(len(edges), dtype=np.int64)
+            continue
+        letters = _LETTER[data]
+        part = (starts, np.minimum(ends, starts + first_bytes)) if first_bytes else (np.maximum(starts, ends - last_bytes), ends)
+        yield first, _hash_runs(letters, starts, ends), _hash_runs(letters, *part), np.searchsorted(starts, edges)
 
 
 def _passes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
