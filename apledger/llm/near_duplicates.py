@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apledger.llm.components import connected_components
-from apledger.llm.storage import cut, read_corpus, rows_with_keys, with_tidy_shuffles
+from apledger.llm.storage import cut, join_table, read_corpus, rows_with_keys, with_tidy_shuffles, without_rejected
 from apledger.llm.words import hashed_shingles, hashed_words, mix
 
 SHINGLE_WORDS = 5
@@ -180,6 +180,20 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents with the smallest id of each group, with all their columns.
+
+    Of repeated rows one stays. Rows without an id stay as they are.
+    """
+    groups = cut(near_duplicate_groups(documents))
+    single = without_rejected(documents, groups.select("doc_id", "kept"))
+    repeated = cut(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return single
+    return join_table(single, repeated, "doc_id", "left_anti").unionByName(
+        rows_with_keys(single, repeated, "doc_id").select(*documents.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole documents table."""
     return near_duplicate_groups(read_corpus(spark, data_dir, "documents"))

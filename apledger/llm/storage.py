@@ -63,3 +63,12 @@ def rows_with_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 def join_table(df: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join a computed table with one row per key: broadcast while it is small, by a shuffle beyond that."""
     return df.join(F.broadcast(table) if table.count() <= BROADCAST_KEYS else table, on, how)
+
+
+def without_rejected(documents: DataFrame, judged: DataFrame) -> DataFrame:
+    """``documents`` without those that ``judged`` (``doc_id``, ``kept``) rejects, with all their columns.
+
+    An id goes if none of its rows is kept. Rows without an id stay.
+    """
+    rejected = cut(judged.where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept")).select("doc_id"))
+    return join_table(documents, rejected, "doc_id", "left_anti")
