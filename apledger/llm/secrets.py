@@ -197,7 +197,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     result, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     scanned = cut(_scanned(documents.select("doc_id", "text")).drop("text"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    kinds = F.transform("known", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return scanned.select("doc_id", *counts, _listed(F.col("known")).alias("known_spans"), _listed(_reported(p_value_limits(scanned))).alias("spans"))
 
 
