@@ -29,7 +29,7 @@ BEGINNING = 5
 MIN_DOCUMENTS, SURE = 5, 30.0
 #: The model knows this many terms at most, the surest first.
 MAX_TERMS = 4096
-#: The model learns from about this many labelled documents at most, picked by a hash of the id.
+#: The model learns from about this many labelled documents at most, picked by a hash of the id; they are few enough to broadcast.
 TRAINING_ROWS = 200_000
 TOXIC = 0.7
 
@@ -61,7 +61,7 @@ def _terms(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Ite
 def _select_terms(texts: DataFrame, labelled: DataFrame) -> list[int]:
     """The terms that the labelled documents (``id``, ``toxic``) tie most surely to toxicity."""
     schema = "id long, terms array<long>"
-    examples = texts.join(labelled, "id").select("id", "text", "toxic")
+    examples = texts.join(F.broadcast(labelled), "id").select("id", "text", "toxic")
     toxic = examples.where("toxic = 1").select("id", "text").mapInArrow(_terms(None), schema)
     seen = cut(toxic.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("bad")).where(F.col("bad") >= MIN_DOCUMENTS))
     clean = examples.where("toxic = 0").select("id", "text").mapInArrow(_terms(None), schema)
@@ -101,7 +101,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
         return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
     found = cut(texts.mapInArrow(_terms(np.sort(np.array(terms, dtype=np.int64))), "id long, terms array<long>"))
     sparse = _vectors(terms).transform(found.withColumn("names", F.col("terms").cast("array<string>")))
-    examples = cut(sparse.join(labelled, "id").select("features", F.col("toxic").cast("double").alias("label")))
+    examples = cut(sparse.join(F.broadcast(labelled), "id").select("features", F.col("toxic").cast("double").alias("label")))
     model = FMClassifier(factorSize=4, stepSize=0.1, maxIter=100, regParam=1e-4, initStd=0.01, seed=5).fit(examples)
     return model.transform(sparse).select(
         F.col("id").alias("doc_id"), vector_to_array("probability")[1].alias("score")
