@@ -60,8 +60,9 @@ class VendorRule:
 class SourceProfile:
     """What makes one ERP source's ledger differ from the others.
 
-    source                the name used in the extracts and in ``scope_rules``
+    source                the name used in the extracts
     label                 output label, used also by ``org_map`` and currency factors
+    scope_name            the source's name in ``scope_rules``
     system_id             system id written to the ledger
     doc_types             invoice document types reported by the source
     dedupe_versions       keep only the newest version of each posted line first
@@ -77,6 +78,7 @@ class SourceProfile:
 
     source: str
     label: str | None = None
+    scope_name: str | None = None
     system_id: str | None = None
     doc_types: tuple[str, ...] = INVOICE_DOC_TYPES
     dedupe_versions: bool = False

@@ -30,8 +30,8 @@ def signed_amount(amount: ColumnOrName, indicator: ColumnOrName = "debit_credit"
 
 
 def decimal_factor(factor: ColumnOrName) -> Column:
-    """Read a multiplier text as decimal(12,6); non-numeric text gives NULL."""
-    return _col(factor).try_cast("decimal(12,6)")
+    """Read a multiplier text with up to 11 digits before and 8 after the point; non-numeric text gives NULL."""
+    return _col(factor).try_cast("decimal(19,8)")
 
 
 def scaled_amount(amount: ColumnOrName, factor: ColumnOrName, matched: ColumnOrName) -> Column:

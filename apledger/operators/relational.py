@@ -34,16 +34,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     checks = _SIZE_CHECKS.setdefault(df, {})
     if max_rows not in checks:
-        known = checks.get("rows")
-        rows = known if known is not None else df.limit(max_rows + 1).count()
-        checks[max_rows] = rows <= max_rows
+        checks[max_rows] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if checks[max_rows] else df
 
 
-def record_size(df: DataFrame, rows: int) -> DataFrame:
-    """Note a DataFrame's known row count, so a later size check needs no job."""
-    _SIZE_CHECKS[df] = {"rows": rows}
-    return df
+def named_by_source(table: DataFrame, column: str, names: dict[str, str]) -> DataFrame:
+    """A configuration table whose ``column`` holds sources instead of the names that it knows them by.
+
+    ``names`` maps source to name. Sources that share a name each get its rows.
+    """
+    if all(source == name for source, name in names.items()):
+        return table
+    pairs = table.sparkSession.createDataFrame([(n, s) for s, n in names.items()], f"`{column}` string, _source string")
+    joined = table.join(pairs, column)
+    return joined.withColumn(column, F.col("_source")).select(*table.columns)
 
 
 def latest_per_key(

@@ -1,32 +1,24 @@
 """Which rows a source reports: scope rules, year cutoff, vendor-line tests,
 vendor restrictions.
 
-Scope rules are configuration: a handful of rows per source. They are reduced
-once to one row per source holding three allow-lists, checked for size and
-broadcast, so every scope test is a map-side lookup on the ledger tables with
-no shuffle of the data.
+Scope rules are configuration: a handful of rows per source. They become one
+row per allowed value, and every scope test is a join with these values, which
+needs no shuffle of the ledger tables while the rules are small.
 """
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apledger import config
 from apledger.config import SourceProfile
 from apledger.functions import expressions as E
-from apledger.operators.relational import bounded_broadcast, record_size
-from apledger.schemas import VENDOR_RULES
 
 SCOPE_DIMENSIONS = ("company", "gl_account", "vendor_group")
 
-# Number of sources of vendor-rule frames built from the profiles here; the
-# grouped rules then have that many rows, known without a job.
-_SOURCE_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
-
 
 def distinct_scope_values(rules: DataFrame, dims: Sequence[str] = SCOPE_DIMENSIONS) -> DataFrame:
     """(source, dimension, value) for every non-NULL rule entry, once each.
@@ -43,64 +35,6 @@ def distinct_scope_values(rules: DataFrame, dims: Sequence[str] = SCOPE_DIMENSIO
     return long.where(F.col("value").isNotNull()).distinct()
 
 
-# Allow-lists already built in this job, by the rules DataFrame they came
-# from; each entry lives as long as that DataFrame and is released with it.
-_SCOPE_SETS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
-
-
-def scope_sets(rules: DataFrame) -> DataFrame:
-    """One row per source: allowed companies, ledger accounts and vendor groups.
-
-    Built once per rules DataFrame and cached: a job tests scope in several
-    places, and each test would otherwise re-aggregate the rules in its own
-    shuffle stage. The rules are read once per job, so all tests of a job see
-    the same snapshot of the configuration.
-    """
-    if "company_scope" in rules.columns:
-        return rules
-    cached = _SCOPE_SETS.get(rules)
-    if cached is not None:
-        return cached
-    sets = _build_scope_sets(rules).cache()
-    record_size(sets, sets.count())
-    _SCOPE_SETS[rules] = sets
-    weakref.finalize(rules, sets.unpersist)
-    return sets
-
-
-def _build_scope_sets(rules: DataFrame) -> DataFrame:
-    values = distinct_scope_values(rules)
-    return values.groupBy("source").agg(
-        *[
-            F.coalesce(
-                F.collect_set(F.when(F.col("dimension") == d, F.col("value"))),
-                F.array().cast("array<string>"),
-            ).alias(f"{d}_scope")
-            for d in SCOPE_DIMENSIONS
-        ]
-    )
-
-
-def with_scope(df: DataFrame, rules: DataFrame) -> DataFrame:
-    """Attach the source's allow-lists (inner: unconfigured sources report nothing)."""
-    return df.join(bounded_broadcast(scope_sets(rules)), "source", "inner")
-
-
-def in_company_scope() -> Column:
-    return F.coalesce(F.array_contains("company_scope", F.col("company")), F.lit(False))
-
-
-def in_account_scope() -> Column:
-    """Account in the list, or the source has no account rules at all."""
-    return (F.size("gl_account_scope") == 0) | F.coalesce(
-        F.array_contains("gl_account_scope", F.col("gl_account")), F.lit(False)
-    )
-
-
-def drop_scope(df: DataFrame) -> DataFrame:
-    return df.drop(*[f"{d}_scope" for d in SCOPE_DIMENSIONS])
-
-
 def filter_fiscal_years(df: DataFrame, as_of=None, years_back: int = config.YEARS_BACK,
                         floor: int | None = None) -> DataFrame:
     """Keep fiscal years from ``year(as_of) - years_back`` on (or from ``floor``)."""
@@ -130,20 +64,24 @@ def in_scope_vendors(vendors: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_by_scope(df: DataFrame, rules: DataFrame, dims=("company",)) -> DataFrame:
-    """Rows whose values are on the source's allow-lists for ``dims``.
+    """Rows whose values are allowed for their source in each of ``dims``.
 
-    ``gl_account`` passes for sources without account rules; a NULL value
-    never matches.
+    A NULL value never matches, and a source without rules for a dimension
+    reports nothing, except that ``gl_account`` passes for sources without
+    account rules. The tests are joins on (source, value): Spark broadcasts
+    the values while they are small and shuffles both sides beyond that.
     """
-    tests = {
-        "company": in_company_scope(),
-        "gl_account": in_account_scope(),
-        "vendor_group": F.coalesce(F.array_contains("vendor_group_scope", F.col("vendor_group")), F.lit(False)),
-    }
-    cond = F.lit(True)
+    values = distinct_scope_values(rules, dims)
     for d in dims:
-        cond = cond & tests[d]
-    return drop_scope(with_scope(df, rules).where(cond))
+        allowed = values.where(F.col("dimension") == d).select("source", F.col("value").alias(d))
+        if d != "gl_account":
+            df = df.join(allowed, ["source", d], "left_semi").select(*df.columns)
+            continue
+        configured = distinct_scope_values(rules).select("source").distinct()
+        free = configured.join(allowed.select("source").distinct(), "source", "left_anti").withColumn("_free", F.lit(True))
+        tested = df.join(allowed.withColumn("_allowed", F.lit(True)), ["source", d], "left").join(free, "source", "left")
+        df = tested.where("_allowed or _free").select(*df.columns)
+    return df
 
 
 def filter_by_length(df: DataFrame, col: str, op: str, n: int) -> DataFrame:
@@ -192,42 +130,23 @@ def lookup_rows(df: DataFrame, **equals: str) -> DataFrame:
     return df.where(cond)
 
 
-def vendor_rules_frame(spark: SparkSession, profiles: Sequence[SourceProfile]) -> DataFrame:
-    """The profiles' vendor restrictions as a DataFrame (source, company, from, to)."""
-    rows = [
-        (p.source, r.company, r.vendor_from, r.vendor_to)
-        for p in profiles
-        for r in p.vendor_rules
-    ]
-    frame = spark.createDataFrame(rows, VENDOR_RULES)
-    _SOURCE_COUNTS[frame] = len({r[0] for r in rows})
-    return frame
-
-
-def apply_vendor_rules(items: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per-company vendor restrictions of the sources that have rules.
+def vendor_allowed(profiles: Sequence[SourceProfile]) -> Column:
+    """The profiles' vendor restrictions as a condition on source, company and vendor_no.
 
     In a source with rules, a row is kept when its company has a rule and the
-    vendor lies within the rule's text range (NULL bounds: any vendor);
-    companies without rules are dropped. Sources without rules pass
-    unchanged. Each kept row appears once, however many rules it meets.
+    vendor lies within the rule's text range (no bounds: any vendor).
+    Companies without a rule are dropped; sources without rules pass.
     """
-    rule_sets = rules.groupBy("source").agg(
-        F.collect_list(F.struct("company", "vendor_from", "vendor_to")).alias("_vendor_rules")
-    )
-    known = _SOURCE_COUNTS.get(rules)
-    if known is not None:
-        record_size(rule_sets, known)
-    joined = items.join(bounded_broadcast(rule_sets), "source", "left")
-    allowed = F.exists(
-        "_vendor_rules",
-        lambda r: (r["company"] == F.col("company"))
-        & (r["vendor_from"].isNull() | (F.col("vendor_no") >= r["vendor_from"]))
-        & (r["vendor_to"].isNull() | (F.col("vendor_no") <= r["vendor_to"])),
-    )
-    return joined.where(F.col("_vendor_rules").isNull() | F.coalesce(allowed, F.lit(False))).drop(
-        "_vendor_rules"
-    )
+    allowed = ~F.col("source").isin([p.source for p in profiles if p.vendor_rules])
+    for p in profiles:
+        for r in p.vendor_rules:
+            fits = (F.col("source") == p.source) & (F.col("company") == r.company)
+            if r.vendor_from is not None:
+                fits &= F.col("vendor_no") >= r.vendor_from
+            if r.vendor_to is not None:
+                fits &= F.col("vendor_no") <= r.vendor_to
+            allowed |= fits
+    return F.coalesce(allowed, F.lit(False))
 
 
 def require_vendor_group(items: DataFrame, applies: Column) -> DataFrame:

@@ -215,21 +215,35 @@ def classify_spend_by_type(items: DataFrame, invoice_lines: DataFrame,
     )
 
 
+def lookup(items: DataFrame, table: DataFrame, keys: Sequence[str], often_missing: str) -> DataFrame:
+    """Left join of one row per key of ``table``, whose rows with equal keys are copies.
+
+    Rows whose ``often_missing`` key is NULL or blank are spread over all
+    partitions instead of meeting in one.
+    """
+    missing = F.col(often_missing).isNull() | (F.col(often_missing) == "")
+    spread = [c for c in ("company", "doc_no", "fiscal_year", "line_no", "invoice_no", "invoice_line_no") if c in items.columns]
+    left = items.withColumn("_key", null_safe_join_key(F.when(~missing, F.col(often_missing)), spread))
+    right = table.dropDuplicates(list(keys)).withColumnRenamed(often_missing, "_key")
+    rest = [k for k in keys if k != often_missing]
+    return left.join(right, [*rest, "_key"], "left").select(*items.columns, *(c for c in table.columns if c not in keys))
+
+
 def enrich_po_item(items: DataFrame, po_items: DataFrame) -> DataFrame:
     """Left join purchase-order item details on source, company, PO and item."""
-    return items.join(po_items, ["source", "company", "po_no", "po_item"], "left")
+    return lookup(items, po_items, ["source", "company", "po_no", "po_item"], "po_no")
 
 
 def enrich_po_header(items: DataFrame, po_headers: DataFrame) -> DataFrame:
     """Left join purchase-order header details on source, company and PO."""
-    return items.join(po_headers, ["source", "company", "po_no"], "left")
+    return lookup(items, po_headers, ["source", "company", "po_no"], "po_no")
 
 
 def enrich_service_entry(items: DataFrame, service_entries: DataFrame) -> DataFrame:
     """Left join service entry sheets on source, sheet number (the invoice's
     reference document) and PO."""
     keyed = items.withColumn("sheet_no", F.col("invoice_ref_doc"))
-    return keyed.join(service_entries, ["source", "sheet_no", "po_no"], "left")
+    return lookup(keyed, service_entries, ["source", "sheet_no", "po_no"], "sheet_no")
 
 
 def enrich_vendor(items: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -249,4 +263,4 @@ def enrich_vendor(items: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def enrich_vendor_company(items: DataFrame, vendor_companies: DataFrame) -> DataFrame:
     """Left join the vendor's per-company data (reconciliation account)."""
-    return items.join(vendor_companies, ["source", "company", "vendor_no"], "left")
+    return lookup(items, vendor_companies, ["source", "company", "vendor_no"], "vendor_no")

@@ -11,7 +11,7 @@ workflow id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apledger import config
@@ -79,16 +79,6 @@ def latest_workflow_ties(links: DataFrame) -> DataFrame:
     return tied.select(*links.columns)
 
 
-def workflow_rank_columns(links: DataFrame) -> DataFrame:
-    """Eligible links with both a row number and a dense rank on one window."""
-    w = Window.partitionBy(*OBJECT).orderBy(E.numeric_id("workflow_id").desc(), F.col("workflow_id").desc())
-    return (
-        eligible_links(links)
-        .withColumn("_row", F.row_number().over(w))
-        .withColumn("_dense", F.dense_rank().over(w))
-    )
-
-
 def latest_work_item_per_workflow(work_items: DataFrame,
                                   types=config.APPROVAL_ITEM_TYPES) -> DataFrame:
     """(source, workflow_id) -> its newest work item of the approval types."""
@@ -133,30 +123,30 @@ def explode_agents(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.explode_outer("agent_ids").alias("agent_id")).drop("agent_ids")
 
 
-def collapse_documents(rows: DataFrame, tiebreak=(), spread=()) -> DataFrame:
-    """Among rows with a workflow, keep one per (source, company, doc_no).
+def latest_per_document(rows: DataFrame, tiebreak=()) -> DataFrame:
+    """One row per (source, company, doc_no) of rows that have a workflow.
 
     Same-numbered documents of different fiscal years collapse, as the
     reporting rule requires: the greatest work item id wins (NULL
-    last), then the greater fiscal year, then the posted form, then
-    ``tiebreak``. Rows without a workflow all stay. One window serves both:
-    rows without a workflow never compete because the flag is in the key.
+    last), then the greater fiscal year, then the posted form, then ``tiebreak``.
     """
-    has_wf = F.col("workflow_id").isNotNull()
-    # Rows without a workflow are never ranked; keying them by their own row
-    # instead of the document keeps a large document from filling one task.
-    own_row = F.xxhash64("fiscal_year", "parked", *[F.col(c) for c in spread]).cast("string")
-    group = F.when(has_wf, F.lit("")).otherwise(own_row)
-    w = Window.partitionBy("source", "company", "doc_no", has_wf, group).orderBy(
+    return latest_per_key(rows, ["source", "company", "doc_no"], [
         E.numeric_id("work_item_id").desc_nulls_last(),
         F.col("work_item_id").desc_nulls_last(),
         E.to_integer("fiscal_year").desc_nulls_last(),
         F.col("fiscal_year").desc_nulls_last(),
         F.col("parked").asc_nulls_last(),
         *tiebreak,
-    )
-    ranked = rows.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(~has_wf | (F.col("_rank") == 1)).drop("_rank")
+    ])
+
+
+def collapse_documents(rows: DataFrame, tiebreak=()) -> DataFrame:
+    """Rows without a workflow, and one row per document of the others.
+
+    Only rows with a workflow are ranked, so a document with very many other lines fills no task.
+    """
+    with_workflow = F.col("workflow_id").isNotNull()
+    return rows.where(~with_workflow).unionByName(latest_per_document(rows.where(with_workflow), tiebreak))
 
 
 def expand_agents(rows: DataFrame, agents: DataFrame) -> DataFrame:
@@ -178,10 +168,9 @@ def expand_agents(rows: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def agent_directory_names(directory: DataFrame) -> DataFrame:
-    """Directory rows (alias, first, last) -> (agent_id, agent_name)."""
-    return directory.select(
-        "agent_id", E.display_name("first_name", "last_name").alias("agent_name")
-    )
+    """One row per alias with its holder's name; an alias with several holders names them all."""
+    named = directory.select("agent_id", E.display_name("first_name", "last_name").alias("agent_name"))
+    return named.groupBy("agent_id").agg(F.array_join(F.array_sort(F.collect_set("agent_name")), " / ").alias("agent_name"))
 
 
 def name_agents(rows: DataFrame, directory: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from apledger.operators import merge as M
 from apledger.operators import scope as S
 from apledger.operators import spend as SP
 from apledger.operators import workflow as W
-from apledger.operators.ledger import LedgerInputs, build_ledger
+from apledger.operators.ledger import LINE_OUTPUT, TRACE_OUTPUT, LedgerInputs, build_ledger
 from apledger.plans.common import tables
 from apledger.plans.sql_common import (
     ELIGIBLE_LINKS, LATEST_ITEM, LATEST_WORKFLOW, MERGED_HEADERS, MERGED_LINES, PARKED_SIDE,
@@ -32,20 +32,26 @@ from apledger.sources.tables import LedgerTables
 BASE_TABLES = ("posted_lines", "parked_lines", "doc_headers", "invoice_lines", "po_items",
                "vendor_master", "workflow_links", "work_items", "work_item_agents", "scope_rules",
                "org_map", "currency_factors")
-OPTIONAL_TABLES = ("po_headers", "service_entries", "vendor_companies", "agent_directory")
+ENRICHING_TABLES = ("po_headers", "service_entries", "vendor_companies", "agent_directory")
 
 
-def ledger_inputs(t: LedgerTables, use_optional: bool = True) -> LedgerInputs:
-    """Inputs of the ledger from a data folder; optional tables when present."""
-    base = {name: getattr(t, name) for name in BASE_TABLES}
-    extra = {name: (t.optional(name) if use_optional else None) for name in OPTIONAL_TABLES}
-    return LedgerInputs(**base, **extra)
+def ledger_inputs(t: LedgerTables, enriched: bool = False) -> LedgerInputs:
+    """The ledger's tables of a data folder, with the four that only enrich it if asked for."""
+    names = BASE_TABLES + ENRICHING_TABLES if enriched else BASE_TABLES
+    return LedgerInputs(**{name: getattr(t, name) for name in names})
 
 
 def consolidated_ledger(spark: SparkSession, data_dir: str, as_of=None, grain: str = "document",
-                        profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES) -> DataFrame:
+                        profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES,
+                        enriched: bool = False) -> DataFrame:
     """The item ledger of all profiled sources in one plan."""
-    return build_ledger(ledger_inputs(tables(spark, data_dir)), profiles, as_of, grain)
+    return build_ledger(ledger_inputs(tables(spark, data_dir), enriched), profiles, as_of, grain)
+
+
+def enriched_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The consolidated ledger with purchase-order headers, service entry sheets,
+    the vendors' reconciliation accounts and the agents' names."""
+    return consolidated_ledger(spark, data_dir, as_of, enriched=True)
 
 
 def line_grain_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -57,26 +63,21 @@ def line_grain_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 def document_totals(ledger_rows: DataFrame) -> DataFrame:
     """Per document: ledger rows, and lines and amounts over distinct lines.
 
-    A line repeats once per assigned agent; those copies differ only in the
-    agent columns. Dropping the agent columns and de-duplicating leaves one
-    row per distinct line, so the totals count each line once. (Identical
-    repeated deliveries collapse with them; lines that differ in any other
-    column, such as a company mapped to two businesses, still count twice.)
+    A line of the ledger repeats for each of its agents, invoice matches and
+    business mappings. It is told by its own columns, which these do not change, and counts once.
     """
     keys = ["source", "company", "doc_no", "fiscal_year"]
-    rows = ledger_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("ledger_rows"))
-    lines = ledger_rows.drop("agent_id", "agent_name").distinct().groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("distinct_lines"),
-        F.sum("doc_amount").alias("doc_amount"),
-        F.sum("local_amount").alias("local_amount"),
-    )
-    return rows.join(lines, keys, "inner")
+    line = [*dict.fromkeys([*TRACE_OUTPUT, *LINE_OUTPUT, "doc_amount"])]
+    lines = ledger_rows.groupBy(*line).agg(F.count(F.lit(1)).alias("_rows"))
+    return lines.groupBy(*keys).agg(
+        F.sum("_rows").alias("ledger_rows"), F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum("doc_amount").alias("doc_amount"), F.sum("local_amount").alias("local_amount"))
 
 
 def ledger_document_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Per document of the consolidated ledger: rows, distinct lines and their
-    rescaled document and local amounts, free of agent fan-out."""
-    return document_totals(consolidated_ledger(spark, data_dir, as_of))
+    """Per document: ledger rows, distinct lines and their rescaled document and
+    local amounts, from the ledger that keeps every line."""
+    return document_totals(line_grain_ledger(spark, data_dir, as_of))
 
 
 def source_ledger(spark: SparkSession, data_dir: str, source: str = "alder", as_of=None,
@@ -108,8 +109,7 @@ def publish_ledger(spark: SparkSession, data_dir: str, target: str | None = None
     Returns the published table as read back.
     """
     target = target or _default_target(spark, "ledger", data_dir)
-    publish_version(consolidated_ledger(spark, data_dir, as_of), target, version or _version_of(as_of))
-    return read_published(spark, target)
+    return spark.read.parquet(publish_version(consolidated_ledger(spark, data_dir, as_of), target, version or _version_of(as_of)))
 
 
 def document_fingerprints(ledger: DataFrame) -> DataFrame:
@@ -158,8 +158,7 @@ def ledger_incremental_upsert(spark: SparkSession, data_dir: str, target: str |
     if previous:
         old = read_published(spark, target, version=previous[-1])
         fresh = upsert_documents(old, fresh.select(*old.columns))
-    publish_version(fresh, target, version)
-    return read_published(spark, target)
+    return spark.read.parquet(publish_version(fresh, target, version))
 
 
 def workflow_attribution_line_grain(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -223,8 +222,7 @@ def recent_vendor_items(spark: SparkSession, data_dir: str, target: str | None =
     run date rewrites the same version.
     """
     target = target or _default_target(spark, "recent_vendor_items", data_dir)
-    publish_version(recent_vendor_items_frame(tables(spark, data_dir), as_of), target, _version_of(as_of))
-    return read_published(spark, target)
+    return spark.read.parquet(publish_version(recent_vendor_items_frame(tables(spark, data_dir), as_of), target, _version_of(as_of)))
 
 
 _RECENT_PARKED = ", ".join(f"k.{c}" for c in PARKED_COLUMNS)

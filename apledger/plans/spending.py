@@ -175,8 +175,7 @@ def vendor_rules_filter(spark: SparkSession, data_dir: str, as_of=None,
                         profiles=config.DEFAULT_PROFILES) -> DataFrame:
     """Merged lines after the per-company vendor restrictions of the profiles."""
     t, lines, _ = merged_lines_and_headers(spark, data_dir, as_of, profiles)
-    rules = S.vendor_rules_frame(spark, profiles)
-    return S.apply_vendor_rules(lines, rules).select(*ITEM_KEY, "vendor_no")
+    return lines.where(S.vendor_allowed(profiles)).select(*ITEM_KEY, "vendor_no")
 
 
 VENDOR_RULES_FILTER_SQL = MERGED + f"""
@@ -243,7 +242,7 @@ rows AS (
 SELECT r.source, r.company, r.doc_no, r.fiscal_year, r.line_no, r.parked, r.currency,
        r.signed AS signed_doc_amount, f.factor,
        CASE WHEN f.currency IS NOT NULL
-            THEN CAST(r.signed * TRY_CAST(f.factor AS DECIMAL(12,6)) AS DECIMAL(31,8))
+            THEN CAST(r.signed * TRY_CAST(f.factor AS DECIMAL(19,8)) AS DECIMAL(31,8))
             ELSE CAST(r.signed AS DECIMAL(31,8)) END AS scaled_doc_amount
 FROM rows r LEFT JOIN currency_factors f ON f.source_label = r.source AND f.currency = r.currency
 """
@@ -297,3 +296,51 @@ SELECT source, company, doc_no, fiscal_year, line_no, clearing_doc_no, {to_date(
 FROM posted_lines WHERE account_type = 'K' AND starts_with(clearing_doc_no, '2')
 """
 
+
+def service_entry_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase-order backed invoice lines with their service entry sheet's dates, creator and approver."""
+    t = tables(spark, data_dir)
+    return SP.enrich_service_entry(t.invoice_lines.where("po_no is not null"), t.service_entries).select(
+        "source", "company", "invoice_no", "fiscal_year", "invoice_line_no", "po_no", "sheet_no",
+        "service_posting_date", "service_created_date", "service_created_by", "service_approver")
+
+
+SERVICE_ENTRY_ENRICHMENT_SQL = """
+SELECT i.source, i.company, i.invoice_no, i.fiscal_year, i.invoice_line_no, i.po_no, i.invoice_ref_doc AS sheet_no,
+       s.service_posting_date, s.service_created_date, s.service_created_by, s.service_approver
+FROM invoice_lines i LEFT JOIN (SELECT DISTINCT * FROM service_entries) s
+  ON s.source = i.source AND s.sheet_no = i.invoice_ref_doc AND s.po_no = i.po_no
+WHERE i.po_no IS NOT NULL
+"""
+
+
+def po_header_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase-order backed invoice lines with their purchase order's function, group and organisation."""
+    t = tables(spark, data_dir)
+    return SP.enrich_po_header(t.invoice_lines.where("po_no is not null"), t.po_headers).select(
+        "source", "company", "invoice_no", "fiscal_year", "invoice_line_no", "po_no",
+        "po_function", "purchasing_group", "purchasing_org")
+
+
+PO_HEADER_ENRICHMENT_SQL = """
+SELECT i.source, i.company, i.invoice_no, i.fiscal_year, i.invoice_line_no, i.po_no,
+       p.po_function, p.purchasing_group, p.purchasing_org
+FROM invoice_lines i LEFT JOIN (SELECT DISTINCT * FROM po_headers) p
+  ON p.source = i.source AND p.company = i.company AND p.po_no = i.po_no
+WHERE i.po_no IS NOT NULL
+"""
+
+
+def vendor_company_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted vendor lines with the vendor's reconciliation account in their company."""
+    t = tables(spark, data_dir)
+    return SP.enrich_vendor_company(S.filter_vendor_lines(t.posted_lines), t.vendor_companies).select(
+        *DOC_KEY, "line_no", "vendor_no", "recon_account")
+
+
+VENDOR_COMPANY_ENRICHMENT_SQL = """
+SELECT l.source, l.company, l.doc_no, l.fiscal_year, l.line_no, l.vendor_no, v.recon_account
+FROM posted_lines l LEFT JOIN (SELECT DISTINCT * FROM vendor_companies) v
+  ON v.source = l.source AND v.company = l.company AND v.vendor_no = l.vendor_no
+WHERE l.account_type = 'K' AND l.special_gl_flag = '' AND l.balance_sheet_flag = 'X'
+"""

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apledger.sources.publish import shared_dir
+from apledger.sources.publish import is_folder, shared_dir
 from apledger.sources.tables import table_path
 from apledger.streaming.line_versions import read_newest_lines, start_line_versions
 
@@ -25,10 +24,10 @@ def line_versions_stream(spark: SparkSession, data_dir: str, state_dir: str | No
     if state_dir is None:
         tag = hashlib.sha1(source.encode()).hexdigest()[:12]
         state_dir = f"{shared_dir(spark)}/line_versions_{tag}"
-    if os.path.isdir(source):
+    if is_folder(spark, source):
         source_dir, glob = source, None
     else:
-        source_dir, glob = os.path.dirname(source), os.path.basename(source)
+        source_dir, glob = source.rsplit("/", 1)
     query = start_line_versions(
         spark, source_dir, f"{state_dir}/table", f"{state_dir}/checkpoint", max_files_per_trigger,
         file_glob=glob,

@@ -101,22 +101,15 @@ WHERE {to_num('workflow_id')} = top
 
 
 def latest_workflow_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source: rows from dense rank, from row number and from a max aggregate.
+    """Per source: rows tied for the newest workflow, objects, and greatest ids per object.
 
-    Both ranks come from one window; the max is an independent grouped
-    aggregate. ``tie_rows`` above the other two reveals ties.
+    Three partial aggregates of the eligible links. ``tie_rows`` above the other two reveals ties.
     """
     links = tables(spark, data_dir).workflow_links
-    ranked = W.workflow_rank_columns(links).groupBy("source").agg(
-        F.count_if(F.col("_dense") == 1).alias("tie_rows"),
-        F.count_if(F.col("_row") == 1).alias("ranked_rows"),
-    )
-    maxed = (
-        W.latest_workflow_per_object(links)
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("max_rows"))
-    )
-    return ranked.join(maxed, "source", "inner")
+    tied = W.latest_workflow_ties(links).groupBy("source").agg(F.count(F.lit(1)).alias("tie_rows"))
+    latest = W.latest_workflow_per_object(links).groupBy("source").agg(
+        F.count(F.lit(1)).alias("ranked_rows"), F.count("workflow_id").alias("max_rows"))
+    return tied.join(latest, "source")
 
 
 LATEST_WORKFLOW_TIE_AUDIT_SQL = "WITH" + ELIGIBLE_LINKS + f""",
@@ -284,3 +277,18 @@ def approx_distinct_workflows(spark: SparkSession, data_dir: str, rsd: float = 0
     return links.groupBy("source").agg(
         F.approx_count_distinct("workflow_id", rsd).cast("double").alias("workflows_estimate")
     )
+
+
+def agent_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned agents with their names from the directory; an id with two holders names both."""
+    t = tables(spark, data_dir)
+    return W.name_agents(t.work_item_agents, t.agent_directory).select("source", "work_item_id", "agent_id", "agent_name")
+
+
+AGENT_NAMES_SQL = """
+SELECT a.source, a.work_item_id, a.agent_id, n.agent_name
+FROM work_item_agents a LEFT JOIN (
+  SELECT agent_id, string_agg(name, ' / ' ORDER BY name) AS agent_name
+  FROM (SELECT DISTINCT agent_id, concat_ws(' ', first_name, last_name) AS name FROM agent_directory) GROUP BY agent_id) n
+  ON n.agent_id = a.agent_id
+"""

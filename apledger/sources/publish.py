@@ -40,6 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and kept in the folder that all executors share."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark can read."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

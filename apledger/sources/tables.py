@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from apledger.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -38,10 +36,3 @@ class LedgerTables:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.data_dir, name, self.fmt)
         return self._frames[name]
-
-    def has(self, name: str) -> bool:
-        return os.path.exists(table_path(self.data_dir, name))
-
-    def optional(self, name: str) -> DataFrame | None:
-        """The table when the folder has it, else None."""
-        return getattr(self, name) if self.has(name) else None

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "posted_lines", "parked_lines", "doc_headers", "invoice_lines", "po_items", "vendor_master",
     "workflow_links", "work_items", "work_item_agents", "scope_rules", "org_map", "currency_factors",
+    "po_headers", "service_entries", "vendor_companies", "agent_directory",
 ]
 
 

@@ -18,6 +18,8 @@ from apledger.operators import scope as S
 from apledger.operators import spend as SP
 from apledger.operators import workflow as W
 from apledger.operators.ledger import build_ledger
+from apledger.plans import workflows
+from apledger.plans.ledger import document_totals
 from builders import header, inputs, parked, posted, scope, table
 
 ALDER = [p for p in config.DEFAULT_PROFILES if p.source == "alder"]
@@ -268,16 +270,13 @@ def test_vendor_out_of_scope_drops_or_keeps_by_profile(spark):
 
 
 def test_vendor_rules(spark):
-    rules = table(spark, "vendor_rules", [
-        dict(source="elm", company="7000", vendor_from="0000100001", vendor_to="0000100003"),
-        dict(source="elm", company="7000", vendor_from="0000100005", vendor_to="0000100005"),
-        dict(source="elm", company="7010"),
-    ])
+    profiles = [config.SourceProfile("alder"), config.SourceProfile("elm", vendor_rules=(
+        config.VendorRule("7000", "0000100001", "0000100003"), config.VendorRule("7000", "0000100005", "0000100005"), config.VendorRule("7010")))]
     rows = [("elm", "7000", v) for v in ("0000100001", "0000100003", "0000100004", "0000100005",
                                          "0000100006", None)]
     rows += [("elm", "7010", "0000999999"), ("elm", "7999", "0000100001"), ("alder", "7999", None)]
     df = spark.createDataFrame(rows, "source string, company string, vendor_no string")
-    got = S.apply_vendor_rules(df, rules)
+    got = df.where(S.vendor_allowed(profiles))
     assert sorted(map(tuple, got.collect()), key=str) == sorted([
         ("elm", "7000", "0000100001"), ("elm", "7000", "0000100003"), ("elm", "7000", "0000100005"),
         ("elm", "7010", "0000999999"), ("alder", "7999", None)], key=str)
@@ -322,3 +321,60 @@ def test_matching_is_per_source(spark):
     items, inv = _items(spark, [posted(source="birch")], [header(source="birch", reference_key="00000000012025")],
                         [_invoice("0000000001", "001", source="alder")], source="birch")
     assert _keys(SP.classify_spend(items, inv), "source", "spend_type") == [("birch", "FI")]
+
+
+def test_factors_scale_exactly_whatever_their_size(spark):
+    df = spark.createDataFrame([("1000000",), ("0.0000004",), ("x",)], "factor string").withColumn("amount", F.lit("10.00").cast("decimal(18,2)"))
+    got = [r["x"] for r in df.select(E.scaled_amount("amount", "factor", F.lit(True)).alias("x")).collect()]
+    assert got == [Decimal("10000000"), Decimal("0.000004"), None]
+
+
+def test_the_same_line_survives_however_the_rows_are_partitioned(spark):
+    link, step = _wf()
+    lines = [posted(client=c, doc_amount=Decimal(a), line_text=t) for c, a, t in
+             (("100", "10.00", "x"), ("200", "99.00", "y"), ("200", "98.00", "z"), ("100", "10.00", "a"))]
+    before, winners = spark.conf.get("spark.sql.shuffle.partitions"), set()
+    try:
+        for partitions in (1, 4, 7, 13):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            for order in (lines, lines[::-1]):
+                winners.add(tuple(_ledger_case(spark, order, [header()], [link], [step]).select("doc_amount", "line_text").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(winners) == 1 and len(next(iter(winners))) == 1
+
+
+def test_totals_count_a_line_once_despite_agents_matches_and_mappings(spark):
+    link, step = _wf()
+    lines = [posted(line_no=f"00{i}", doc_amount=Decimal(a), local_amount=Decimal(a)) for i, a in ((1, "10.00"), (2, "20.00"), (3, "5.00"))]
+    ins = inputs(
+        spark, posted_lines=lines + lines[:1], doc_headers=[header()], workflow_links=[link], work_items=[step],
+        work_item_agents=[dict(source="alder", work_item_id="000000000031", agent_id=a) for a in ("usr00001", "usr00002")],
+        invoice_lines=[dict(source="alder", company="C001", fiscal_year="2025", invoice_no="0000000001", invoice_line_no=f"00000{i}",
+                            po_no=f"450000000{k}", po_item="00010") for i in (1, 2, 3) for k in (1, 2)],
+        vendor_master=[dict(source="alder", vendor_id="0000000100", vendor_group="KRED")], scope_rules=scope(),
+        org_map=[dict(source_label="alder", company="C001", business=b) for b in ("A", "B")])
+    totals = document_totals(build_ledger(ins, ALDER, grain="line")).collect()
+    assert [(r.ledger_rows, r.distinct_lines, r.doc_amount, r.local_amount) for r in totals] == [(32, 3, Decimal("-35"), Decimal("-35"))]
+
+
+def test_a_source_is_known_by_other_names_in_the_configuration(spark):
+    profiles = [config.SourceProfile("alder", label="Alder Ltd", scope_name="ALD", system_id="alder")]
+    out = _ledger_case(
+        spark, [posted(doc_amount=Decimal("1.00"))], [header()], profiles=profiles, rules=scope("ALD"),
+        org=[dict(source_label="Alder Ltd", company="C001", business="B")], factors=[dict(source_label="Alder Ltd", currency="USD", factor="3")])
+    assert _keys(out, "source_label", "business", "doc_amount") == [("Alder Ltd", "B", Decimal("-3.00000000"))]
+
+
+def test_ids_with_leading_zeros_tie_for_the_newest_workflow(spark, tmp_path):
+    links = [dict(source="alder", object_key=k, link_type="99", link_task_id="WS1", workflow_id=w) for k, w in (("a", "10"), ("a", "010"), ("a", "9"), ("b", "1"))]
+    table(spark, "workflow_links", links).write.parquet(f"{tmp_path}/workflow_links.parquet")
+    (row,) = workflows.latest_workflow_tie_audit(spark, str(tmp_path)).collect()
+    assert (row.tie_rows, row.ranked_rows, row.max_rows) == (3, 2, 2)
+    assert workflows.latest_workflow_ties(spark, str(tmp_path)).count() == 3
+
+
+def test_only_each_tasks_winners_are_shuffled_for_the_ranking(spark):
+    rows = spark.createDataFrame([("alder", "C001", "1", "2025", False, "5", "6")], "source string, company string, doc_no string, fiscal_year string, parked boolean, workflow_id string, work_item_id string")
+    plan = W.latest_per_document(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2

@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from apledger.plans import dates, ledger, scoping, spending, workflows
+from apledger.plans import dates, ledger, payables, scoping, spending, workflows
 from oracle import assert_same_bag, duck
 
-MODULES = [scoping, spending, dates, workflows, ledger]
+MODULES = [scoping, spending, dates, workflows, ledger, payables]
 FOLDERS = ["sf0.001", "odd"]
 NOT_PLAIN = {"recent_vendor_items"}
 

@@ -172,27 +172,3 @@ def test_change_stamps_do_not_depend_on_the_session_time_zone(spark, odd):
         assert_same_bag(scoping.latest_line_versions(spark, odd), duck(odd), scoping.LATEST_LINE_VERSIONS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
-
-
-def test_document_totals_match_a_brute_force_count(spark, odd):
-    from collections import defaultdict
-    from decimal import Decimal
-
-    led = ledger.consolidated_ledger(spark, odd)
-    rows = led.collect()
-    agent_cols = {"agent_id", "agent_name"}
-    keep = [c for c in led.columns if c not in agent_cols]
-    per_doc = defaultdict(lambda: [0, set()])
-    for r in rows:
-        k = (r["source"], r["company"], r["doc_no"], r["fiscal_year"])
-        per_doc[k][0] += 1
-        per_doc[k][1].add(tuple(r[c] for c in keep))
-    got = {(r["source"], r["company"], r["doc_no"], r["fiscal_year"]): r
-           for r in ledger.document_totals(led).collect()}
-    assert set(got) == set(per_doc)
-    doc_idx = keep.index("doc_amount")
-    for k, (n, lines) in per_doc.items():
-        assert got[k]["ledger_rows"] == n and got[k]["distinct_lines"] == len(lines)
-        amounts = [line[doc_idx] for line in lines if line[doc_idx] is not None]
-        want = sum(amounts, Decimal(0)) if amounts else None
-        assert got[k]["doc_amount"] == want

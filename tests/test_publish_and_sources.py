@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from apledger.operators.relational import union_strict
-from apledger.plans import extracts, ledger
+from apledger.plans import extracts, ledger, streams
+from apledger.plans.common import tables
 from apledger.schemas import POSTED_LINES
 from apledger.sources.catalog import CatalogError, require_locations, resolve_locations
 from apledger.sources.conform import conform_schema, conform_sources, fill_constants
@@ -117,3 +118,17 @@ def test_csv_readers_and_source_scan(spark, tmp_path):
     spark.range(2).write.parquet(path)
     scanned = scan_sources(spark, {"alder": path, "birch": path})
     assert sorted(r["source"] for r in scanned.collect()) == ["alder", "alder", "birch", "birch"]
+
+
+def test_an_earlier_run_date_returns_its_own_rows(spark, tmp_path):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    late = ledger.recent_vendor_items(spark, odd, target=str(tmp_path / "t")).count()
+    early = ledger.recent_vendor_items(spark, odd, target=str(tmp_path / "t"), as_of="2024-12-31")
+    assert early.count() == ledger.recent_vendor_items_frame(tables(spark, odd), "2024-12-31").count() > late
+
+
+def test_tables_and_streams_are_read_by_uri(spark, tmp_path):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    tables(spark, odd).posted_lines.repartition(2).write.parquet(f"{tmp_path}/in/posted_lines.parquet")
+    counts = [streams.line_versions_stream(spark, f"{scheme}{tmp_path}/in", state_dir=f"{tmp_path}/state{i}").count() for i, scheme in enumerate(("", "file:"))]
+    assert counts[0] == counts[1] > 0
