@@ -33,8 +33,8 @@ SIMILARITY = 75
 BANDS, BAND_ROWS = 32, 4
 #: Pairs whose signatures agree on a smaller share are not compared in full; over five standard errors below SIMILARITY.
 SIGNATURE_SHARE = 0.55
-#: Leader rounds without a new link after which the search ends.
-QUIET_ROUNDS = 2
+#: Random leaders that each bucket elects in a round; the search ends with a round in which none brings a new link.
+LEADERS = 4
 
 _RANDOM = np.random.default_rng(7919)
 _FACTORS = _RANDOM.integers(0, 2**63, (BANDS * BAND_ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,14 +115,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(_alike_in_full, _PAIRS)
 
 
-def _candidates(shared: DataFrame, sketches: DataFrame, order: F.Column) -> DataFrame:
-    """Pairs (a, b) of a node and a leader of another component from one of its buckets, with similar sketches."""
+def _candidates(shared: DataFrame, sketches: DataFrame, *orders: F.Column) -> DataFrame:
+    """Pairs (a, b) of a node and a leader of another component from one of its buckets, with similar sketches.
+
+    Each bucket has one leader for each of ``orders``.
+    """
+    firsts = [F.min(F.struct(o.alias("o"), F.col("node").alias("leader"), F.col("component").alias("led"))) for o in orders]
     leaders = shared.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("o"), F.col("node").alias("leader"), F.col("component").alias("led"))).alias("first"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).where("low <> high").select("bucket", "first.leader", "first.led")
+        F.array(*firsts).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low <> high").select("bucket", "leaders")
+    others = F.expr("filter(leaders, l -> l.led <> component)")
     pairs = (
-        shared.join(leaders, "bucket").where("component <> led")
+        shared.join(leaders, "bucket").select("node", F.explode(others).alias("l")).select("node", "l.leader")
         .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
     )
     return (
@@ -160,16 +164,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     best = near.groupBy("a").agg(F.max_by("b", "share").alias("b"))
     links = cut(_confirmed(cut(best), texts))
     groups = cut(connected_components(links))
-    quiet = turn = 0
-    while quiet < QUIET_ROUNDS:
-        turn += 1
+    turn = 0
+    while True:
+        orders = [F.xxhash64("bucket", "node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
         joined = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        near = cut(_candidates(joined, sketches, F.xxhash64("bucket", "node", F.lit(turn))).select("a", "b"))
+        near = cut(_candidates(joined, sketches, *orders).select("a", "b"))
         new = None if near.isEmpty() else cut(_confirmed(near, texts))
         if new is None or new.isEmpty():
-            quiet += 1
-            continue
-        quiet, links = 0, links.union(new)
+            break
+        turn, links = turn + 1, links.union(new)
         groups = cut(connected_components(links))
 
     named = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
