@@ -89,11 +89,6 @@ def display_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.concat_ws(" ", _col(first), _col(last))
 
 
-def composite_key(*cols: ColumnOrName) -> Column:
-    """Concatenate key parts without a separator (company, document, year)."""
-    return F.concat_ws("", *[_col(c) for c in cols])
-
-
 def fiscal_year_at_least(fiscal_year: ColumnOrName, first_year: int) -> Column:
     """Fiscal year text read as an integer is at least ``first_year``."""
     return to_integer(fiscal_year) >= F.lit(first_year)

@@ -61,12 +61,6 @@ def latest_per_key(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
 
 
-def latest_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Every row tied for first place in ``order`` within its key."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
 def union_padded(*dfs: DataFrame) -> DataFrame:
     """Union by column name; columns missing on one side become NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
@@ -80,45 +74,6 @@ def union_strict(*dfs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, dfs)
 
 
-def merge_with_precedence(
-    primary: DataFrame, fallback: DataFrame, keys: Sequence[str], flag: str | None = "parked"
-) -> DataFrame:
-    """All primary rows, plus fallback rows whose key has no primary row.
-
-    Used for posted-over-parked: a document appears in its posted form, or in
-    its parked form when it was never posted. The anti join keeps the
-    fallback side whole (no collapse of repeated rows).
-    """
-    if flag is not None:
-        primary = primary.withColumn(flag, F.lit(False))
-        fallback = fallback.withColumn(flag, F.lit(True))
-    primary_keys = primary.select(*keys)
-    survivors = fallback.join(primary_keys, list(keys), "left_anti")
-    return union_padded(primary, survivors)
-
-
-def count_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Row count, globally or per group, as a DataFrame (partial + final aggregate)."""
-    if by:
-        return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def max_per_key(df: DataFrame, keys: Sequence[str], value: Column, alias: str) -> DataFrame:
-    """Largest ``value`` per key."""
-    return df.groupBy(*keys).agg(F.max(value).alias(alias))
-
-
-def count_distinct_per(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Exact distinct count of ``col`` per key; NULL values are not counted."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(alias))
-
-
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Global sort (range-partitioned, so it scales without a single task)."""
-    return df.orderBy(*order)
-
-
 def null_safe_join_key(key: Column, spread: Sequence[str], prefix: str = "\u0000") -> Column:
     """Join key that sends rows without a key to many partitions, not one.
 

@@ -84,34 +84,6 @@ def filter_by_scope(df: DataFrame, rules: DataFrame, dims=("company",)) -> DataF
     return df
 
 
-def filter_by_length(df: DataFrame, col: str, op: str, n: int) -> DataFrame:
-    """Rows whose ``col`` length compares to ``n`` with ``op`` ('=', '!=', '<', '>')."""
-    length = F.length(col)
-    cond = {"=": length == n, "!=": length != n, "<": length < n, ">": length > n}[op]
-    return df.where(cond)
-
-
-def filter_ranges(df: DataFrame, col: str, ranges=(), extras=()) -> DataFrame:
-    """Rows whose text ``col`` lies in one of the inclusive ``ranges`` or equals
-    one of ``extras`` (text comparison, NULL fails)."""
-    cond = F.lit(False)
-    for low, high in ranges:
-        cond = cond | F.col(col).between(low, high)
-    if extras:
-        cond = cond | F.col(col).isin(list(extras))
-    return df.where(F.coalesce(cond, F.lit(False)))
-
-
-def split_by_null(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
-    """(rows where ``col`` is NULL, rows where it is not)."""
-    return df.where(F.col(col).isNull()), df.where(F.col(col).isNotNull())
-
-
-def filter_in_list(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
-    """Literal membership test (document types, companies)."""
-    return df.where(F.col(col).isin(list(values)))
-
-
 def filter_cleared(df: DataFrame, prefix: str = config.PAYMENT_CLEARING_PREFIX) -> DataFrame:
     """Lines cleared by a payment: clearing document starts with ``prefix``."""
     return df.where(F.col("clearing_doc_no").startswith(prefix))

@@ -153,21 +153,6 @@ def classify_spend(items: DataFrame, invoice_lines: DataFrame,
     return tagged.withColumns(null_invoice).drop("_matched", "_group_matched", "invoice_no")
 
 
-def po_backed_items(items: DataFrame, invoice_lines: DataFrame, po_items: DataFrame) -> DataFrame:
-    """Items of PO documents matched to their invoice lines, with PO item data, tagged LIV."""
-    matched = matched_invoice_lines(items, invoice_lines).drop("invoice_no")
-    return enrich_po_item(matched, po_items).withColumn("spend_type", F.lit(config.PO_BACKED))
-
-
-def exclude_po_documents(items: DataFrame, po_backed: DataFrame, keys=("source", "company", "doc_no")) -> DataFrame:
-    """Non-PO candidates whose partial document key has no PO-backed row.
-
-    The plain anti-join form of the suppression rule; ``classify_spend``
-    computes the same result in one pass with a window.
-    """
-    return items.join(po_backed.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def join_currency_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:
     """Left join the source's multiplier for the row's document currency."""
     right = bounded_broadcast(

@@ -29,31 +29,11 @@ def eligible_links(links: DataFrame) -> DataFrame:
     return links.where(E.is_approval_link())
 
 
-def filter_workflow_links(links: DataFrame, code: int = config.APPROVAL_LINK_TYPE,
-                          prefix: str = config.APPROVAL_TASK_PREFIX) -> DataFrame:
-    """Links whose type reads as the integer ``code`` and whose task starts with ``prefix``."""
-    return links.where(
-        (E.to_integer("link_type") == F.lit(code)) & F.col("link_task_id").startswith(prefix)
-        & F.col("workflow_id").isNotNull()
-    )
-
-
 def filter_work_items(work_items: DataFrame, types=config.APPROVAL_ITEM_TYPES) -> DataFrame:
     """Work items of the given types (NULL type fails)."""
     return work_items.where(F.col("work_item_type").isin(list(types)))
 
 
-def link_workflows(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Left join every eligible link of the row's object (one row per link)."""
-    right = eligible_links(links).select("source", "object_key", "workflow_id")
-    return rows.join(right, OBJECT, "left")
-
-
-def join_work_items(rows: DataFrame, work_items: DataFrame) -> DataFrame:
-    """Left join every work item of the row's workflow (one row per item)."""
-    return rows.join(work_items, ["source", "workflow_id"], "left")
-
-
 def latest_workflow_per_object(links: DataFrame) -> DataFrame:
     """(source, object_key) -> newest eligible workflow id and the object's link rows.
 

@@ -122,29 +122,25 @@ FROM flagged GROUP BY source
 
 def vendor_line_counts(spark: SparkSession, data_dir: str, as_of=None,
                        profiles=config.DEFAULT_PROFILES) -> DataFrame:
-    """Row counts per source through scoping and merging, so silent losses show."""
+    """Row counts per source through scoping and merging, so silent losses show.
+
+    The lines in scope are counted per document, posted and parked side by
+    side. A document's merged rows are its posted ones, or else its parked ones.
+    """
     t = tables(spark, data_dir)
-    posted = M.posted_side(t.posted_lines, t.scope_rules, as_of, profiles)
-    parked = M.parked_side(t.parked_lines, t.scope_rules, as_of)
-    merged = M.merge_lines(posted, parked)
+
+    def counted(lines: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    documents = counted(M.posted_side(t.posted_lines, t.scope_rules, as_of, profiles), DOC_KEY, "posted").join(
+        counted(M.parked_side(t.parked_lines, t.scope_rules, as_of), DOC_KEY, "parked"), DOC_KEY, "full")
+    in_scope = documents.groupBy("source").agg(
+        F.sum("posted").alias("posted_in_scope"), F.sum("parked").alias("parked_in_scope"),
+        F.sum(F.coalesce("posted", "parked")).alias("merged_rows"))
+    counts = counted(t.posted_lines, ["source"], "posted_rows").join(
+        counted(t.parked_lines, ["source"], "parked_rows"), "source", "full").join(in_scope, "source", "left")
     metrics = ["posted_rows", "parked_rows", "posted_in_scope", "parked_in_scope", "merged_rows"]
-    frames = [t.posted_lines, t.parked_lines, posted, parked, merged]
-    parts = [
-        df.groupBy("source").agg(F.count(F.lit(1)).alias("n")).withColumn("metric", F.lit(m))
-        for m, df in zip(metrics, frames)
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    sources = (
-        t.posted_lines.select("source").unionByName(t.parked_lines.select("source")).distinct()
-    )
-    counts = stacked.groupBy("source").agg(
-        *[F.sum(F.when(F.col("metric") == m, F.col("n"))).alias(m) for m in metrics]
-    )
-    return sources.join(counts, "source", "left").select(
-        "source", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in metrics]
-    )
+    return counts.select("source", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in metrics])
 
 
 VENDOR_LINE_COUNTS_SQL = "WITH" + ",".join([SCOPE, POSTED_SIDE, PARKED_SIDE, MERGED_LINES]) + """,

@@ -127,10 +127,13 @@ FROM classified GROUP BY source, spend_type
 
 
 def po_item_enrichment(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """PO-backed items with their purchase-order item details."""
-    t, classified = classified_items(spark, data_dir, as_of)
-    liv = classified.where((F.col("spend_type") == config.PO_BACKED) & F.col("po_no").isNotNull())
-    return SP.enrich_po_item(liv, t.po_items).select(
+    """PO-backed items with their purchase-order item details.
+
+    Only an invoice line gives an item its purchase order, so the match alone finds them.
+    """
+    t, items = invoice_items(spark, data_dir, as_of)
+    matched = SP.matched_invoice_lines(items, t.invoice_lines).where("po_no is not null")
+    return SP.enrich_po_item(matched, t.po_items).select(
         *ITEM_KEY, "po_no", "po_item", "goods_receipt_flag", "net_price", "plant", "requisition_no",
         "requester",
     )

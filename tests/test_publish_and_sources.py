@@ -86,14 +86,17 @@ def test_folder_catalog_resolves_every_ledger_entity(spark, odd):
 def test_conform_renames_casts_and_tags(spark, tmp_path):
     raw = spark.createDataFrame([("C001", "0000000001", "2025", "001", "12.5")],
                                 "company string, doc_no string, fiscal_year string, line_item string, doc_amount string")
-    out = conform_schema(raw, POSTED_LINES, {"line_item": "line_no"}, "birch")
+    with pytest.raises(ValueError, match="lacks"):
+        conform_schema(raw, POSTED_LINES, {"line_item": "line_no"}, "birch")
+    rest = {f.name for f in POSTED_LINES} - {"company", "doc_no", "fiscal_year"}
+    out = conform_schema(raw, POSTED_LINES, {"line_item": "line_no"}, "birch", rest)
     row = out.first()
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in POSTED_LINES]
     assert (row["source"], row["line_no"], str(row["doc_amount"])) == ("birch", "001", "12.50")
     path = str(tmp_path / "birch")
     raw.write.parquet(path)
     both = conform_sources(spark, {"birch": path, "cedar": path}, POSTED_LINES,
-                           {"birch": {"line_item": "line_no"}})
+                           {"birch": {"line_item": "line_no"}}, optional=rest)
     assert sorted((r["source"], r["line_no"]) for r in both.collect()) == [("birch", "001"), ("cedar", None)]
     assert fill_constants(out, {"line_text": "NA"}).first()["line_text"] == "NA"
 
