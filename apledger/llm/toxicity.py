@@ -20,13 +20,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apledger.llm.storage import cut, join_table, read_corpus
+from apledger.llm.storage import cut, read_corpus
 from apledger.llm.words import hashed_words_and_parts
 
 #: Bytes of a word's beginning that count as a term of their own.
 BEGINNING = 5
-#: Toxic training documents that a term needs, and how sure its tie to them must be (likelihood-ratio statistic).
-MIN_DOCUMENTS, SURE = 5, 30.0
+#: Toxic training documents that a term needs, also as a share of all of them, which bounds the terms to compare.
+MIN_DOCUMENTS, MIN_SHARE = 5, 0.001
+#: How sure a term's tie to toxicity must be (likelihood-ratio statistic).
+SURE = 30.0
 #: The model knows this many terms at most, the surest first.
 MAX_TERMS = 4096
 #: The model learns from about this many labelled documents at most, picked by a hash of the id; they are few enough to broadcast.
@@ -34,39 +36,63 @@ TRAINING_ROWS = 200_000
 TOXIC = 0.7
 
 
-def _terms(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns texts into lists of distinct terms; with ``known`` (sorted), of those only."""
+def _distinct_terms(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """(row, term, number of rows) of the distinct terms of consecutive texts, by row; with ``known`` (sorted), of those only."""
+    for _, words, beginnings, offsets in hashed_words_and_parts(texts, first_bytes=BEGINNING):
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        row, terms = np.concatenate((row, row)), np.concatenate((words, ~beginnings)).view(np.int64)
+        if known is not None:
+            hit = known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms
+            row, terms = row[hit], terms[hit]
+        order = np.lexsort((terms, row))
+        row, terms = row[order], terms[order]
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
+        yield row[new], terms[new], len(offsets) - 1
+
+
+def _finder(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns texts into lists of their known terms."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, sizes = [], [0]
-            for _, words, beginnings, offsets in hashed_words_and_parts(batch.column(1), first_bytes=BEGINNING):
-                row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-                row, terms = np.concatenate((row, row)), np.concatenate((words, ~beginnings)).view(np.int64)
-                if known is not None:
-                    hit = np.isin(terms, known)
-                    row, terms = row[hit], terms[hit]
-                order = np.lexsort((terms, row))
-                row, terms = row[order], terms[order]
-                new = np.ones(len(row), dtype=bool)
-                new[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
-                lists.append(terms[new])
-                sizes.extend(np.bincount(row[new], minlength=len(offsets) - 1))
-            terms = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([*lists, np.empty(0, np.int64)])))
+            lists, sizes = [np.empty(0, np.int64)], [0]
+            for row, terms, rows in _distinct_terms(batch.column(1), known):
+                lists.append(terms)
+                sizes.extend(np.bincount(row, minlength=rows))
+            terms = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(lists)))
             yield pa.RecordBatch.from_arrays([batch.column(0), terms], names=["id", "terms"])
 
     return find
 
 
+def _counter(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the texts that have each term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, terms, _ in _distinct_terms(batch.column(0), known):
+                values, n = np.unique(terms, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], names=["term", "n"])
+
+    return count
+
+
 def _select_terms(texts: DataFrame, labelled: DataFrame) -> list[int]:
     """The terms that the labelled documents (``id``, ``toxic``) tie most surely to toxicity."""
-    schema = "id long, terms array<long>"
-    examples = texts.join(F.broadcast(labelled), "id").select("id", "text", "toxic")
-    toxic = examples.where("toxic = 1").select("id", "text").mapInArrow(_terms(None), schema)
-    seen = cut(toxic.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("bad")).where(F.col("bad") >= MIN_DOCUMENTS))
-    clean = examples.where("toxic = 0").select("id", "text").mapInArrow(_terms(None), schema)
-    good = join_table(clean.select(F.explode("terms").alias("term")), seen.select("term"), "term", "left_semi").groupBy("term").agg(F.count("*").alias("good"))
     n_bad, n_good = (labelled.where(F.col("toxic") == k).count() for k in (1, 0))
+    least = max(MIN_DOCUMENTS, n_bad * MIN_SHARE)
+    examples = texts.join(F.broadcast(labelled), "id")
+
+    def counted(toxic: int, known: np.ndarray | None, name: str) -> DataFrame:
+        some = examples.where(F.col("toxic") == toxic).select("text").mapInArrow(_counter(known), "term long, n long")
+        return some.groupBy("term").agg(F.sum("n").alias(name))
+
+    seen = cut(counted(1, None, "bad").where(F.col("bad") >= least))
+    known = np.sort(seen.select("term").toArrow().column(0).to_numpy())
+    if not len(known):
+        return []
+    good = counted(0, known, "good")
     bad, clean_with = F.col("bad").cast("double"), F.coalesce("good", F.lit(0)).cast("double")
     share = (bad + clean_with) / (n_bad + n_good)
 
@@ -99,7 +125,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     if not terms:
         scored = texts.select(F.col("id").alias("doc_id"), F.lit(share or 0.0).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
-    found = cut(texts.mapInArrow(_terms(np.sort(np.array(terms, dtype=np.int64))), "id long, terms array<long>"))
+    found = cut(texts.mapInArrow(_finder(np.sort(np.array(terms, dtype=np.int64))), "id long, terms array<long>"))
     sparse = _vectors(terms).transform(found.withColumn("names", F.col("terms").cast("array<string>")))
     examples = cut(sparse.join(F.broadcast(labelled), "id").select("features", F.col("toxic").cast("double").alias("label")))
     model = FMClassifier(factorSize=4, stepSize=0.1, maxIter=100, regParam=1e-4, initStd=0.01, seed=5).fit(examples)
