@@ -31,8 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: 32 bands of 4 minima find a pair at 75 % with probability 1 - 5e-6.
 BANDS, BAND_ROWS = 32, 4
-#: Pairs whose signatures agree on a smaller share are not compared in full; over five standard errors below SIMILARITY.
-SIGNATURE_SHARE = 0.55
+#: Pairs whose signatures agree on a smaller share are not compared in full; four standard errors below SIMILARITY.
+SIGNATURE_SHARE = 0.6
 #: Random leaders that each bucket elects in a round; the search ends with a round in which none brings a new link.
 LEADERS = 4
 
@@ -80,12 +80,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _alike_in_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, share of equal minima) of pairs that come with both sketches."""
+def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the last two columns, the sketches of a node and a leader, by the share of equal minima."""
     for batch in batches:
-        one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for k in (2, 3))
+        one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for k in (3, 4))
         share = pa.array((one == two).mean(axis=1), pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), share], names=["a", "b", "share"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], share], names=["node", "leader", "led", "share"])
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -109,31 +109,30 @@ def _alike_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of the candidate pairs, those whose full shingle sets are alike."""
-    ids = cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    ids = cut(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     found = rows_with_keys(texts, ids, "doc_id")
     joined = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(_alike_in_full, _PAIRS)
 
 
-def _candidates(shared: DataFrame, sketches: DataFrame, *orders: F.Column) -> DataFrame:
-    """Pairs (a, b) of a node and a leader of another component from one of its buckets, with similar sketches.
+def _candidates(shared: DataFrame, sketches: DataFrame, orders: list[F.Column], best_per: list[str]) -> DataFrame:
+    """Pairs (a, b) of a node and a leader of another component from one of its buckets.
 
-    Each bucket has one leader for each of ``orders``.
+    Each bucket has one leader for each of ``orders``. Of the leaders with
+    similar sketches the most similar one counts for each value of ``best_per``.
     """
     firsts = [F.min(F.struct(o.alias("o"), F.col("node").alias("leader"), F.col("component").alias("led"))) for o in orders]
     leaders = shared.groupBy("bucket").agg(
         F.array(*firsts).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"),
     ).where("low <> high").select("bucket", "leaders")
     others = F.expr("filter(leaders, l -> l.led <> component)")
-    pairs = (
-        shared.join(leaders, "bucket").select("node", F.explode(others).alias("l")).select("node", "l.leader")
-        .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
-    )
-    return (
-        pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike_in_sketch, "a long, b long, share double")
-        .where(F.col("share") >= SIGNATURE_SHARE)
+    pairs = shared.join(leaders, "bucket").select("node", F.explode(others).alias("l")).select("node", "l.leader", "l.led").distinct()
+    compared = (
+        pairs.join(sketches, "node").join(sketches.toDF("leader", "other"), "leader")
+        .select("node", "leader", "led", "sketch", "other").mapInArrow(_compare_sketches, "node long, leader long, led long, share double")
     )
+    best = compared.where(F.col("share") >= SIGNATURE_SHARE).groupBy(*best_per).agg(F.max(F.struct("share", "leader", "node")).alias("p"))
+    return best.select(F.greatest("p.node", "p.leader").alias("a"), F.least("p.node", "p.leader").alias("b")).distinct()
 
 
 @with_tidy_shuffles
@@ -160,15 +159,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     # One leader order for all buckets gives each node few leaders; the most similar one joins it to its group.
     alone = shared.withColumn("component", F.col("node"))
-    near = _candidates(alone, sketches, F.xxhash64("node"))
-    best = near.groupBy("a").agg(F.max_by("b", "share").alias("b"))
-    links = cut(_confirmed(cut(best), texts))
+    best = cut(_candidates(alone, sketches, [F.xxhash64("node")], ["node"]))
+    links = cut(_confirmed(best, texts))
     groups = cut(connected_components(links))
     turn = 0
     while True:
         orders = [F.xxhash64("bucket", "node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
         joined = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        near = cut(_candidates(joined, sketches, *orders).select("a", "b"))
+        near = cut(_candidates(joined, sketches, orders, ["node", "led"]))
         new = None if near.isEmpty() else cut(_confirmed(near, texts))
         if new is None or new.isEmpty():
             break
