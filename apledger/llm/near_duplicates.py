@@ -10,13 +10,16 @@ more are linked; every chain of links is one group. The steps:
    never all with all, so a bucket with a third of the corpus stays linear.
 3. Compare signatures first and confirm what remains on the full shingle sets.
 4. Find the connected components. While buckets still span several components,
-   elect new leaders at random and compare again, until rounds link nothing new.
+   elect new leaders at random and compare again, until a round links nothing new.
+5. Settle the buckets that still span several components. In a small one all
+   nodes of different components are compared. A crowded one is split by rare
+   shingles: two sets that are alike share one among their rarest, so no pair is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,12 @@ SIMILARITY = 75
 BANDS, BAND_ROWS = 32, 4
 #: Pairs whose signatures agree on a smaller share are not compared in full; four standard errors below SIMILARITY.
 SIGNATURE_SHARE = 0.6
-#: Random leaders that each bucket elects in a round; the search ends with a round in which none brings a new link.
+#: Random leaders that each bucket elects in a round; rounds end when none brings a new link.
 LEADERS = 4
+#: Buckets with more nodes are split by rare shingles before their nodes are compared.
+CROWDED = 32
+#: Counters for the frequency of shingles. Shingles that share one only make the split less even.
+COUNTERS = 1 << 18
 
 _RANDOM = np.random.default_rng(7919)
 _FACTORS = _RANDOM.integers(0, 2**63, (BANDS * BAND_ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,6 +102,43 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(shingles[start:end])
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        for own in _sets(batch.column(1)):
+            counts += np.bincount((own % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["counter", "n"])
+
+
+def _rarest(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists the rarest shingles of each text, enough to meet every set that is alike.
+
+    Sets that are alike share SIMILARITY percent of the larger one, and of the
+    smaller one the higher percentage that follows from its size. Each set
+    therefore has a shared shingle among those that are left over, plus one.
+    ``short`` marks the shorter list, which is enough for the smaller set.
+    """
+
+    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, sizes, short = [np.empty(0, np.uint64)], [], [np.empty(0, bool)]
+            for own in _sets(batch.column(1)):
+                n = len(own)
+                most = n - -(-SIMILARITY * n // 100) + 1 if n else 0
+                least = n - -(-2 * SIMILARITY * n // (100 + SIMILARITY)) + 1
+                keys.append(own[np.lexsort((own, counts[(own % np.uint64(COUNTERS)).astype(np.int64)]))[:most]])
+                sizes.append((n, most))
+                short.append(np.arange(most) < least)
+            n, listed = np.array(sizes, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.repeat(np.arange(len(n)), listed))), pa.array(np.repeat(n, listed)),
+                 pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(short))],
+                names=["node", "n_shingles", "key", "short"])
+
+    return list_rarest
+
+
 def _alike_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs, with both texts, whose full shingle sets are alike."""
     for batch in batches:
@@ -135,6 +179,57 @@ def _candidates(shared: DataFrame, sketches: DataFrame, orders: list[F.Column],
     return best.select(F.greatest("p.node", "p.leader").alias("a"), F.least("p.node", "p.leader").alias("b")).distinct()
 
 
+def _across(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes from different components that share a key and may be alike by their sizes.
+
+    Components are paired first, so that the nodes of a large one never meet each other.
+    """
+    spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rows = cut(rows.join(spread.select("key"), "key"))
+    parts = rows.select("key", "component").distinct()
+    facing = parts.join(parts.select("key", F.col("component").alias("other")), "key").where("component <> other")
+    larger = rows.select("key", F.col("component").alias("other"), F.col("node").alias("larger"), F.col("n_shingles").alias("most"))
+    met = rows.where("short").join(facing, ["key", "component"]).join(larger, ["key", "other"])
+    alike = met.where((F.col("n_shingles") <= F.col("most")) & (100 * F.col("n_shingles") >= SIMILARITY * F.col("most")))
+    return alike.select(F.greatest("node", "larger").alias("a"), F.least("node", "larger").alias("b")).distinct()
+
+
+def _unsettled(joined: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) that may be alike among the nodes whose buckets span several components."""
+    spread = joined.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
+    open_ = cut(joined.join(spread.select("bucket", "n"), "bucket"))
+    small = open_.where(F.col("n") <= CROWDED).join(sizes, "node").select(
+        "node", "n_shingles", F.col("bucket").alias("key"), F.lit(True).alias("short"), "component")
+    pairs = _across(small)
+    crowded = cut(open_.where(F.col("n") > CROWDED).select("node", "component").distinct())
+    if crowded.isEmpty():
+        return pairs
+    found = rows_with_keys(texts, cut(crowded.select(F.col("node").alias("doc_id"))), "doc_id")
+    table = found.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    listed = found.mapInArrow(_rarest(counts), "node long, n_shingles long, key long, short boolean")
+    return pairs.union(_across(listed.join(crowded, "node"))).distinct()
+
+
+def _settle(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The components after all ``pairs`` are decided.
+
+    Of two components the pair with the most similar sketches is compared.
+    """
+    left = (
+        pairs.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other"), "b")
+        .select("a", "b", F.lit(0).cast("long").alias("led"), "sketch", "other")
+        .mapInArrow(_compare_sketches, "node long, leader long, led long, share double")
+        .where(F.col("share") >= SIGNATURE_SHARE).select(F.col("node").alias("a"), F.col("leader").alias("b"), "share")
+    )
+    named = left.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "two"), "b", "left").select(
+        "a", "b", "share", F.coalesce("one", "a").alias("one"), F.coalesce("two", "b").alias("two"))
+    best = named.groupBy(F.least("one", "two"), F.greatest("one", "two")).agg(F.max(F.struct("share", "a", "b")).alias("p"))
+    return cut(connected_components(links.union(cut(_confirmed(cut(best.select("p.a", "p.b")), texts)))))
+
+
 @with_tidy_shuffles
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
@@ -172,6 +267,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             break
         turn, links = turn + 1, links.union(new)
         groups = cut(connected_components(links))
+    sizes = sketched.select("node", "n_shingles")
+    groups = _settle(_unsettled(joined, sizes, texts), sketches, texts, links, groups)
 
     named = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

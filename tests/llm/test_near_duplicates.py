@@ -60,3 +60,15 @@ def test_components_of_chains_stars_and_loops(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == _components({n for a, b in real for n in (a, b)}, real)
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_copies_are_found_among_many_pages_of_one_template(spark):
+    """Made-up pages that share most of their words, so that all buckets are crowded; each has one near copy."""
+    template, rows = prose(7, 214, 5000), []
+    for i in range(400):
+        same = prose(1000 + i, 17, 5000)
+        rows += [(2 * i + k, f"{template} {same} {prose(5000 + 2 * i + k, 35, 5000)}") for k in range(2)]
+    one, two, other = (_shingles(rows[k][1]) for k in range(3))
+    assert len(one & two) >= 0.75 * len(one | two) and len(one & other) < 0.7 * len(one | other)
+    got = near_duplicate_groups(documents(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(800)}
