@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apledger.llm.components import connected_components
@@ -34,8 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: 32 bands of 4 minima find a pair at 75 % with probability 1 - 5e-6.
 BANDS, BAND_ROWS = 32, 4
-#: Pairs whose signatures agree on a smaller share are not compared in full; four standard errors below SIMILARITY.
-SIGNATURE_SHARE = 0.6
+#: Pairs whose signatures agree on a smaller share are not compared in full; five standard errors below SIMILARITY.
+SIGNATURE_SHARE = 0.55
 #: Random leaders that each bucket elects in a round; rounds end when none brings a new link.
 LEADERS = 4
 #: Buckets with more nodes are split by rare shingles before their nodes are compared.
@@ -216,7 +216,8 @@ def _unsettled(joined: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFra
 def _settle(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
     """The components after all ``pairs`` are decided.
 
-    Of two components the pair with the most similar sketches is compared.
+    Of two components the pairs with the most similar sketches are compared
+    first, then more and more of them, until one links the two or none is left.
     """
     left = (
         pairs.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other"), "b")
@@ -224,10 +225,20 @@ def _settle(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, links: Data
         .mapInArrow(_compare_sketches, "node long, leader long, led long, share double")
         .where(F.col("share") >= SIGNATURE_SHARE).select(F.col("node").alias("a"), F.col("leader").alias("b"), "share")
     )
-    named = left.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "two"), "b", "left").select(
-        "a", "b", "share", F.coalesce("one", "a").alias("one"), F.coalesce("two", "b").alias("two"))
-    best = named.groupBy(F.least("one", "two"), F.greatest("one", "two")).agg(F.max(F.struct("share", "a", "b")).alias("p"))
-    return cut(connected_components(links.union(cut(_confirmed(cut(best.select("p.a", "p.b")), texts)))))
+    tries = 1
+    while True:
+        named = left.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "two"), "b", "left").select(
+            "a", "b", "share", F.coalesce("one", "a").alias("one"), F.coalesce("two", "b").alias("two")).where("one <> two")
+        order = Window.partitionBy(F.least("one", "two"), F.greatest("one", "two")).orderBy(F.desc("share"), "a", "b")
+        ranked = cut(named.select("a", "b", "share", F.row_number().over(order).alias("rank")))
+        if ranked.isEmpty():
+            return groups
+        new = cut(_confirmed(ranked.where(F.col("rank") <= tries), texts))
+        left = ranked.where(F.col("rank") > tries).select("a", "b", "share")
+        if not new.isEmpty():
+            links = links.union(new)
+            groups = cut(connected_components(links))
+        tries *= 8
 
 
 @with_tidy_shuffles

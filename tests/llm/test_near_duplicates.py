@@ -72,3 +72,19 @@ def test_copies_are_found_among_many_pages_of_one_template(spark):
     assert len(one & two) >= 0.75 * len(one | two) and len(one & other) < 0.7 * len(one | other)
     got = near_duplicate_groups(documents(spark, rows)).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(800)}
+
+
+def test_a_text_joins_a_large_group_through_its_only_near_member(spark):
+    """Made-up edits of one text; each stray text is alike with one member of the group, and almost alike with all others."""
+    base = prose(11, 400, 5000).split()
+
+    def replaced(words: list[str], places: range, mark: str) -> str:
+        return " ".join(f"{mark}{i}" if i in places else w for i, w in enumerate(words))
+
+    rows = [(i, replaced(base, range(3 * (i % 100), 3 * (i % 100) + 20), f"m{i}x")) for i in range(200)]
+    rows += [(1000 + i, replaced(rows[i][1].split(), range(340, 392), f"s{i}x")) for i in range(0, 200, 5)]
+    sets = {i: _shingles(text) for i, text in rows}
+    alike = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert all(sum(b == 1000 + i for _, b in alike) == 1 for i in range(0, 200, 5))
+    expected = _components(sets, alike)
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(documents(spark, rows)).collect()} == expected
