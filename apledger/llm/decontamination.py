@@ -1,9 +1,8 @@
 """Find documents that contain benchmark items, copied or edited.
 
 Short word sequences of the items serve as seeds. Their frequency in the whole
-corpus is counted first, and each item keeps its rarest ones, since these say
-most about a copy. Where a document has a seed of an item, the surrounding
-passage is aligned with the item word by word (Smith-Waterman), which tolerates
+corpus is counted first, since rare ones say most about a copy. Where a document
+has one rare seed of an item, or two others, the surrounding passage is aligned with the item word by word (Smith-Waterman), which tolerates
 replaced, added and missing words.
 
 The documents are read where they lie and never shuffled. The benchmark is
@@ -24,8 +23,9 @@ from apledger.llm.storage import cut, read_corpus
 from apledger.llm.words import hashed_shingles, hashed_words
 
 SEED_WORDS = 3
-#: An item keeps its rarest seeds, so many at least, and all others that occur in less than a millionth part of all places.
-RAREST_SEEDS = 16
+#: In each run of PART_PLACES places of an item so many of the seeds that occur count as rare,
+#: and so do all others that occur in less than a millionth part of all places.
+PART_PLACES, RAREST_SEEDS = 32, 16
 RARE_SHARE = 1e-6
 #: Items with fewer words occur in ordinary texts and are not searched for.
 MIN_WORDS = 8
@@ -54,15 +54,18 @@ class Items:
         order = np.lexsort((place, item, seeds))
         order = order[lengths[item[order]] >= MIN_WORDS]
         self.seeds, self.item, self.place = seeds[order], item[order], place[order]
-
-    def keep_rarest(self, counts: np.ndarray, total: int) -> None:
-        """Drop the seeds that are frequent in the corpus, ``counts`` times among ``total`` places."""
-        order = np.lexsort((counts, self.item))
-        first = np.searchsorted(self.item[order], self.item[order], side="left")
+        self.rare = np.ones(len(order), dtype=bool)
+
+    def mark_rare(self, counts: np.ndarray, total: int) -> None:
+        """Tell rare seeds from frequent ones, found ``counts`` times among ``total`` places, and drop those never found."""
+        seen = counts > 0
+        self.seeds, self.item, self.place, counts = self.seeds[seen], self.item[seen], self.place[seen], counts[seen]
+        part = self.item * (len(self.words) + 1) + self.place // PART_PLACES
+        order = np.lexsort((counts, part))
+        first = np.searchsorted(part[order], part[order], side="left")
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order)) - first
-        keep = (rank < RAREST_SEEDS) | (counts < RARE_SHARE * total)
-        self.seeds, self.item, self.place = self.seeds[keep], self.item[keep], self.place[keep]
+        self.rare = (rank < RAREST_SEEDS) | (counts < RARE_SHARE * total)
 
     def found(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each seed of a text that an item has: its position in the text, and its entry in the index."""
@@ -99,7 +102,11 @@ def _windows(items: Items, words: np.ndarray, offsets: np.ndarray) -> np.ndarray
     item = items.item[entry]
     length = items.offsets[item + 1] - items.offsets[item]
     start = (position - edges[row] - items.place[entry]) // length * length
-    return np.unique(np.stack((row, item, start), axis=1), axis=0)
+    order = np.lexsort((start, item, row))
+    hits = np.stack((row, item, start), axis=1)[order]
+    first = np.flatnonzero(np.append(True, (hits[1:] != hits[:-1]).any(axis=1))) if len(hits) else order
+    weight = np.add.reduceat(np.where(items.rare[entry[order]], 2, 1), first) if len(hits) else order
+    return hits[first[weight >= 2]]
 
 
 def _scores(items: Items, words: np.ndarray, offsets: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -173,7 +180,7 @@ def benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         total = counted.pop(-1, 0)
         counts = np.zeros(len(items.seeds), dtype=np.int64)
         counts[list(counted)] = list(counted.values())
-        items.keep_rarest(counts, total)
+        items.mark_rare(counts, total)
         found = found.union(cut(texts.mapInArrow(_searcher(items), _MATCHES)))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 

@@ -47,6 +47,17 @@ def test_copied_and_edited_items_are_found_in_long_texts(spark):
     assert benchmark_copies(frame, items.limit(0)).count() == benchmark_copies(frame.limit(0), items).count() == 0
 
 
+def test_many_equal_edited_copies_are_found(spark):
+    """Made-up copies with every sixth word replaced; the sequences that the edits broke are rarer or occur nowhere."""
+    item = prose(60, 40, 5000)
+    copies = [(i, f"{prose(61, 50)} {edited(item, 6)} {prose(62, 50)}") for i in range(30)]
+    words = item.split()
+    broken = [(100, " ".join(" ".join(words[i : i + 3]) + " " + prose(200 + i, 60) for i in range(38) if i % 6 > 2))]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for others in ([], broken):
+        assert {r.doc_id for r in benchmark_copies(documents(spark, copies + others), items).collect()} == set(range(30))
+
+
 def test_repeated_passages_stay_once(spark):
     shared = "This passage of nine words stands in both texts."
     rows = [(2, f"Own words first. {shared} More ünique text."), (1, f"\n{shared.upper()}\nAnother line"), (3, f"{shared} {shared}"), (4, "Short one. Short one."), *ODD]
