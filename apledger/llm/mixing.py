@@ -27,10 +27,9 @@ BUDGET = 1.5
 #: How often a document is used at most.
 REPEATS = 2
 SEED = 41
-#: Steps of the seeded order in which a pattern's words are summed.
-STEPS = 1024
-#: Passes that fill what is left of a pattern's share with one more document each.
-FILLS = 4
+#: The seeded order has 2**ORDER_BITS places. Words are summed in steps that
+#: widen with the distance from the place reached, 2**(STEP_BITS - 1) for each doubling.
+ORDER_BITS, STEP_BITS = 60, 9
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET) -> dict[str | None, float]:
@@ -106,36 +105,41 @@ def _size(text: Column) -> Column:
     return F.size(words(text.cast("string"))).cast("long")
 
 
-def _step(reading: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(SEED + reading)), F.lit(STEPS))
+def _place(reading: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(SEED + reading)), F.lit(1 << ORDER_BITS))
 
 
 def _fill(rows: DataFrame, shares: dict[str, int], reading: int) -> list[tuple]:
-    """(pattern, last full step, ids that fill the rest) so that each pattern gets about its share of words.
+    """(pattern, spans of the seeded order) so that each pattern gets its share of words.
 
-    Documents are taken in a seeded order, cut into steps whose sums are partial
-    aggregates; single documents that still fit then fill what is left.
+    Of a span (after, upto, most) the documents with at most ``most`` words are
+    taken. Each pass takes the steps that fit as a whole and goes on at the first
+    that does not, in finer steps. A document that does not fit is left out by its
+    size; the search ends when no later document fits.
     """
     spark = rows.sparkSession
-    placed = rows.withColumn("step", _step(reading))
-    wanted = spark.createDataFrame([*shares.items()], "pattern string, share long")
-    running = F.sum("size").over(Window.partitionBy("pattern").orderBy("step"))
-    sums = placed.groupBy("pattern", "step").agg(F.sum("size").alias("size")).withColumn("running", running)
-    full = join_table(sums, wanted, "pattern", "inner").where("running <= share")
-    state = {p: [-1, share, []] for p, share in shares.items()}
-    for r in full.groupBy("pattern").agg(F.max("step").alias("step"), F.max("running").alias("words")).collect():
-        state[r["pattern"]] = [r["step"], shares[r["pattern"]] - r["words"], []]
-    for _ in range(FILLS):
-        limits = spark.createDataFrame([(p, *s) for p, s in state.items()], "pattern string, last long, spare long, chosen array<long>")
-        fitting = join_table(placed, limits, "pattern", "inner").where(
-            "step > last and size > 0 and size <= spare and not array_contains(chosen, doc_id)")
-        best = fitting.groupBy("pattern").agg(F.max(F.struct("size", "doc_id")).alias("best")).collect()
-        for r in best:
-            state[r["pattern"]][1] -= r["best"]["size"]
-            state[r["pattern"]][2].append(r["best"]["doc_id"])
-        if not best:
-            break
-    return [(p, last, chosen) for p, (last, _, chosen) in state.items()]
+    placed = rows.withColumn("place", _place(reading))
+    spans: dict[str, list[tuple]] = {p: [] for p in shares}
+    state = {p: (-1, share) for p, share in shares.items() if share > 0}
+    while state:
+        limits = spark.createDataFrame([(p, *s) for p, s in state.items()], "pattern string, after long, spare long")
+        fitting = join_table(placed, limits, "pattern", "inner").where("place > after and size > 0 and size <= spare")
+        steps = fitting.withColumn("far", F.expr("place - after")).withColumn("shift", F.expr(f"greatest(0, length(bin(far)) - {STEP_BITS})"))
+        start = F.expr("shiftleft(shiftright(far, shift), shift)").alias("start")
+        sums = steps.groupBy("pattern", "spare", start).agg(F.sum("size").alias("size"))
+        running = sums.withColumn("running", F.sum("size").over(Window.partitionBy("pattern").orderBy("start")))
+        fits = F.col("running") <= F.col("spare")
+        ends = running.groupBy("pattern").agg(F.max(F.when(fits, F.col("running"))).alias("words"), F.min(F.when(~fits, F.col("start"))).alias("next"))
+        before, state = state, {}
+        for r in ends.collect():
+            after, spare = before[r["pattern"]]
+            upto = (1 << ORDER_BITS) if r["next"] is None else after + r["next"] - 1
+            if r["words"]:
+                spans[r["pattern"]].append((after, upto, spare))
+            if r["next"] is not None and spare > (r["words"] or 0):
+                # Rows that share one place are used alike; if they don't fit together, they are passed over.
+                state[r["pattern"]] = (max(upto, after + (r["next"] == 1)), spare - (r["words"] or 0))
+    return [*spans.items()]
 
 
 @dataclass(frozen=True)
@@ -145,15 +149,16 @@ class Mix:
     sources: DataFrame
     readings: list[list[tuple]]
 
-    def times(self, documents: DataFrame, sources: Column) -> DataFrame:
-        """``documents`` with ``times_used`` added, 0 for those left out."""
+    def times(self, documents: DataFrame, sources: Column, size: Column) -> DataFrame:
+        """``documents`` with ``times_used`` added, 0 for those left out; ``size`` counts the words of each."""
         out = documents.withColumn("times_used", F.lit(0))
+        out = out.withColumns({"_pattern": _pattern(sources), "_size": size})
         for reading, limits in enumerate(self.readings):
-            table = documents.sparkSession.createDataFrame(limits, "_pattern string, _last long, _chosen array<long>")
-            used = (_step(reading) <= F.col("_last")) | F.coalesce(F.array_contains("_chosen", F.col("doc_id").cast("long")), F.lit(False))
-            out = join_table(out.withColumn("_pattern", _pattern(sources)), table, "_pattern").withColumn(
-                "times_used", F.col("times_used") + F.coalesce(used, F.lit(False)).cast("int")).drop("_pattern", "_last", "_chosen")
-        return out
+            table = documents.sparkSession.createDataFrame(limits, "_pattern string, _spans array<struct<after:long,upto:long,most:long>>")
+            out = join_table(out.withColumn("_place", _place(reading)), table, "_pattern")
+            used = F.exists("_spans", lambda s: (F.col("_place") > s.after) & (F.col("_place") <= s.upto) & (F.col("_size") <= s.most))
+            out = out.withColumn("times_used", F.col("times_used") + F.coalesce(used, F.lit(False)).cast("int")).drop("_spans", "_place")
+        return out.drop("_pattern", "_size")
 
 
 def plan_mix(sized: DataFrame) -> Mix:
@@ -186,7 +191,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """
     sized = cut(documents.select("doc_id", F.array(F.col("source").cast("string")).alias("sources"), _size(F.col("text")).alias("size")))
     mix = plan_mix(sized)
-    return mix.times(documents, F.array(F.col("source").cast("string"))).where("times_used > 0")
+    return mix.times(documents, F.array(F.col("source").cast("string")), _size(F.col("text"))).where("times_used > 0")
 
 
 def document_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +199,7 @@ def document_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents")
     sized = cut(documents.select("doc_id", F.array("source").alias("sources"), _size(F.col("text")).alias("size")))
     mix = plan_mix(sized)
-    used = mix.times(sized, F.col("sources")).withColumn("source", F.col("sources")[0])
+    used = mix.times(sized, F.col("sources"), F.col("size")).withColumn("source", F.col("sources")[0])
     table = mix.sources.withColumnRenamed("source", "name")
     return used.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")), "left").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times_used")).alias("taken"))
