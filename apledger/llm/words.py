@@ -73,7 +73,7 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
     Letters A to Z count as lower case. Null texts have no words.
     """
-    for first, data, edges in _passes(texts):
+    for first, data, edges in passes(texts):
         starts, ends = _word_edges(data, edges)
         hashes = _hash_runs(_LETTER[data], starts, ends) if len(starts) else np.empty(0, dtype=np.uint64)
         yield first, hashes, np.searchsorted(starts, edges)
@@ -81,7 +81,7 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 def hashed_words_and_parts(texts: pa.Array, first_bytes: int = 0, last_bytes: int = 0) -> Iterator[tuple]:
     """As hashed_words, with the hash of a part of each word before the offsets: its first or its last bytes, so many at most."""
-    for first, data, edges in _passes(texts):
+    for first, data, edges in passes(texts):
         starts, ends = _word_edges(data, edges)
         if not len(starts):
             yield first, np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint64), np.zeros(len(edges), dtype=np.int64)
@@ -91,14 +91,14 @@ def hashed_words_and_parts(texts: pa.Array, first_bytes: int = 0, last_bytes: in
         yield first, _hash_runs(letters, starts, ends), _hash_runs(letters, *part), np.searchsorted(starts, edges)
 
 
-def _passes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, byte offsets of the rows) for runs of rows of about PASS_BYTES."""
+def passes(texts: pa.Array, size: int = PASS_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, byte offsets of the rows) for runs of rows of about ``size`` bytes; a longer text gets a run of its own."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PASS_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         end = min(end, len(texts))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
@@ -136,7 +136,7 @@ def hashed_units(texts: pa.Array) -> Iterator[tuple]:
     question mark. It reaches from its first word to its last; ``start`` and
     ``stop`` count characters within the row's text.
     """
-    for first, data, edges in _passes(texts):
+    for first, data, edges in passes(texts):
         starts, ends = _word_edges(data, edges)
         if not len(starts):
             continue
