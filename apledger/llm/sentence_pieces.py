@@ -28,12 +28,14 @@ from apledger.llm.words import passes
 
 MARKER = "▁"
 #: Bytes of text that share a table of chunks. More make the table's work smaller against that of the texts.
-TABLE_BYTES = 16 << 20
+TABLE_BYTES = 4 << 20
 #: The vocabulary file within a folder of tokenizers.
 VOCABULARY = "piece_bpe_32k.model"
 #: Characters and blanks that a model must leave as they are for its texts to be cut into chunks.
 _PROBE = "  a  b\tÅ ﬁ\n ① "
 
+_IDS = "doc_id long, ids array<int>"
+
 
 def cuts_at_markers(model: SentencePieceProcessor) -> bool:
     """Whether texts can be encoded chunk by chunk: no piece goes on after a marker that follows another character, and texts are not rewritten."""
@@ -41,6 +43,10 @@ def cuts_at_markers(model: SentencePieceProcessor) -> bool:
     return model.normalize(_PROBE) == MARKER + _PROBE.replace(" ", MARKER) and not any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces)
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def _lists(ids: list[list[int]]) -> pa.ListArray:
     offsets = np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(chain.from_iterable(ids), pa.int32()))
@@ -90,7 +96,9 @@ def _decode(vocabulary: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SentencePieceProcessor(model_proto=vocabulary)
         for batch in batches:
-            texts = model.decode([ids or [] for ids in batch.column(1).to_pylist()], num_threads=1)
+            ids, starts = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()[:-1]
+            ends = starts + pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()
+            texts = [model.decode(ids[start:end].tolist()) for start, end in zip(starts, ends, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return decode
@@ -103,13 +111,18 @@ def encode_texts(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     texts have no ids. Rows without an id and repeated rows are encoded like all
     others, an empty table gives an empty result. Other columns than ``doc_id`` and ``text`` are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_encode(vocabulary), "doc_id long, ids array<int>")
+    return _texts(documents).mapInArrow(_encode(vocabulary), _IDS)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """Each row's doc_id and ids with the text that they stand for; it is empty for null or no ids."""
-    return encoded.select("doc_id", "ids").mapInArrow(_decode(vocabulary), "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(_decode(vocabulary), f"{_IDS}, text string")
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: bytes) -> DataFrame:
+    """As decode_ids of encode_texts, in one pass: doc_id, ids, and the text that is left of each document after both."""
+    encode, decode = _encode(vocabulary), _decode(vocabulary)
+    return _texts(documents).mapInArrow(lambda batches: decode(encode(batches)), f"{_IDS}, text string")
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -118,7 +131,7 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     The vocabulary lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names. Only the driver reads it.
     """
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY).read_bytes()
-    decoded = decode_ids(encode_texts(read_corpus(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(read_corpus(spark, data_dir, "documents"), vocabulary)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -85,7 +85,8 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark):
     model = SentencePieceProcessor(model_proto=vocabulary)
     assert pieces.cuts_at_markers(model)
     rows = _rows()
-    got = pieces.decode_ids(pieces.encode_texts(documents(spark, rows), vocabulary), vocabulary).collect()
+    got = pieces.encode_and_decode(documents(spark, rows), vocabulary).collect()
+    assert Counter(map(repr, got)) == Counter(map(repr, pieces.decode_ids(pieces.encode_texts(documents(spark, rows), vocabulary), vocabulary).collect()))
     want = [(r[0], tuple(model.encode(r[1] or ""))) for r in rows]
     assert Counter((r.doc_id, tuple(r.ids)) for r in got) == Counter(want)
     assert Counter(r.text for r in got) == Counter(model.decode(list(ids)) for _, ids in want)
