@@ -11,15 +11,16 @@ more are linked; every chain of links is one group. The steps:
 3. Compare signatures first and confirm what remains on the full shingle sets.
 4. Find the connected components. While buckets still span several components,
    elect new leaders at random and compare again, until a round links nothing new.
-5. Settle the buckets that still span several components. In a small one all
-   nodes of different components are compared. A crowded one is split by rare
-   shingles: two sets that are alike share one among their rarest, so no pair is lost.
+5. Settle the buckets that still span several components. Of their nodes, only
+   the shingles that occur in more than one component matter, and each node needs
+   enough of them to be alike to any other. Two sets that are alike share one
+   among their rarest, so nodes are paired by those and no pair is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,8 @@ BANDS, BAND_ROWS = 32, 4
 SIGNATURE_SHARE = 0.55
 #: Random leaders that each bucket elects in a round; rounds end when none brings a new link.
 LEADERS = 4
-#: Buckets with more nodes are split by rare shingles before their nodes are compared.
-CROWDED = 32
-#: Counters for the frequency of shingles. Shingles that share one only make the split less even.
-COUNTERS = 1 << 18
+#: Nodes are paired within classes of size, each so much wider than the one before.
+CLASS_WIDTH = 1.03
 
 _RANDOM = np.random.default_rng(7919)
 _FACTORS = _RANDOM.integers(0, 2**63, (BANDS * BAND_ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,41 +101,15 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(shingles[start:end])
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, dtype=np.int64)
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All shingles of each text, with their number."""
     for batch in batches:
+        row = 0
         for own in _sets(batch.column(1)):
-            counts += np.bincount((own % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["counter", "n"])
-
-
-def _rarest(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Lists the rarest shingles of each text, enough to meet every set that is alike.
-
-    Sets that are alike share SIMILARITY percent of the larger one, and of the
-    smaller one the higher percentage that follows from its size. Each set
-    therefore has a shared shingle among those that are left over, plus one.
-    ``short`` marks the shorter list, which is enough for the smaller set.
-    """
-
-    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sizes, short = [np.empty(0, np.uint64)], [], [np.empty(0, bool)]
-            for own in _sets(batch.column(1)):
-                n = len(own)
-                most = n - -(-SIMILARITY * n // 100) + 1 if n else 0
-                least = n - -(-2 * SIMILARITY * n // (100 + SIMILARITY)) + 1
-                keys.append(own[np.lexsort((own, counts[(own % np.uint64(COUNTERS)).astype(np.int64)]))[:most]])
-                sizes.append((n, most))
-                short.append(np.arange(most) < least)
-            n, listed = np.array(sizes, dtype=np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.repeat(np.arange(len(n)), listed))), pa.array(np.repeat(n, listed)),
-                 pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(short))],
-                names=["node", "n_shingles", "key", "short"])
-
-    return list_rarest
+            if len(own):
+                node = pa.repeat(batch.column(0)[row], len(own))
+                yield pa.RecordBatch.from_arrays([node, pa.repeat(len(own), len(own)), pa.array(own.view(np.int64))], names=["node", "n_shingles", "key"])
+            row += 1
 
 
 def _alike_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,38 +152,57 @@ def _candidates(shared: DataFrame, sketches: DataFrame, orders: list[F.Column],
     return best.select(F.greatest("p.node", "p.leader").alias("a"), F.least("p.node", "p.leader").alias("b")).distinct()
 
 
-def _across(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes from different components that share a key and may be alike by their sizes.
+def _rarest(open_: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest shingles of nodes by which they can meet an alike one of another component.
 
-    Components are paired first, so that the nodes of a large one never meet each other.
+    Gives node, component, n_shingles, key, place and reach. Shingles that lie within
+    one component come first in the order of rarity (``place``) and are left out. Two
+    alike sets share SIMILARITY / (100 + SIMILARITY) of both sizes together, so the
+    number that a node shares with others bounds the size of its partners (``reach``).
     """
-    spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rows = cut(rows.join(spread.select("key"), "key"))
-    parts = rows.select("key", "component").distinct()
-    facing = parts.join(parts.select("key", F.col("component").alias("other")), "key").where("component <> other")
-    larger = rows.select("key", F.col("component").alias("other"), F.col("node").alias("larger"), F.col("n_shingles").alias("most"))
-    met = rows.where("short").join(facing, ["key", "component"]).join(larger, ["key", "other"])
-    alike = met.where((F.col("n_shingles") <= F.col("most")) & (100 * F.col("n_shingles") >= SIMILARITY * F.col("most")))
-    return alike.select(F.greatest("node", "larger").alias("a"), F.least("node", "larger").alias("b")).distinct()
+    found = rows_with_keys(texts, cut(open_.select(F.col("node").alias("doc_id"))), "doc_id")
+    rows = cut(found.mapInArrow(_listed, "node long, n_shingles long, key long").join(open_, "node"))
+    spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
+    common = rows.join(spread.select("key", "n"), "key").groupBy("node", "component", "n_shingles").agg(
+        F.sort_array(F.collect_set(F.struct("n", "key"))).alias("common"))
+    n, inner = F.col("n_shingles"), F.col("n_shingles") - F.size("common")
+    reach = F.floor((100 + SIMILARITY) * F.size("common") / SIMILARITY) - n
+    most = _left_over(n, F.ceil(SIMILARITY * n / 100)) - inner
+    able = common.where((most > 0) & (100 * reach >= SIMILARITY * n))
+    return able.select("node", "component", "n_shingles", reach.alias("reach"), inner.alias("inner"), F.posexplode(F.slice("common", 1, most.cast("int")))).select(
+        "node", "component", "n_shingles", "reach", (F.col("inner") + F.col("pos")).alias("place"), "col.key")
+
 
+def _left_over(n: F.Column, partner: F.Column) -> F.Column:
+    """How many of a set's ``n`` shingles, in any common order, must hold one that an alike set of at least size ``partner`` has too."""
+    return n - F.ceil(SIMILARITY * (n + partner) / (100 + SIMILARITY)) + 1
 
-def _unsettled(joined: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs (a, b) that may be alike among the nodes whose buckets span several components."""
-    spread = joined.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
-    open_ = cut(joined.join(spread.select("bucket", "n"), "bucket"))
-    small = open_.where(F.col("n") <= CROWDED).join(sizes, "node").select(
-        "node", "n_shingles", F.col("bucket").alias("key"), F.lit(True).alias("short"), "component")
-    pairs = _across(small)
-    crowded = cut(open_.where(F.col("n") > CROWDED).select("node", "component").distinct())
-    if crowded.isEmpty():
-        return pairs
-    found = rows_with_keys(texts, cut(crowded.select(F.col("node").alias("doc_id"))), "doc_id")
-    table = found.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
-    listed = found.mapInArrow(_rarest(counts), "node long, n_shingles long, key long, short boolean")
-    return pairs.union(_across(listed.join(crowded, "node"))).distinct()
+
+def _size_class(n: F.Column) -> F.Column:
+    return F.floor(F.log(n) / float(np.log(CLASS_WIDTH))).cast("int")
+
+
+def _unsettled(joined: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) that may be alike among the nodes whose buckets span several components.
+
+    A node meets larger ones within the classes of size that can be alike to it. Components
+    are paired first, so that the nodes of a large one never meet each other.
+    """
+    spread = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rows = cut(_rarest(cut(joined.join(spread.select("bucket"), "bucket").select("node", "component").distinct()), texts))
+    n, on = F.col("n_shingles"), ["key", "class"]
+    small = rows.where((F.col("place") < _left_over(n, n)) & (F.col("reach") >= n)).select(
+        "key", _size_class(n).alias("class"), "component", "node", "n_shingles", F.col("reach").alias("up_to"))
+    least = F.ceil(SIMILARITY * n / 100)
+    in_class = F.greatest(least, F.floor(F.pow(F.lit(CLASS_WIDTH), F.col("class"))))
+    large = rows.select("*", F.explode(F.sequence(_size_class(least), _size_class(F.least(n, "reach")))).alias("class")).where(
+        F.col("place") < _left_over(n, in_class)).select(
+        *on, F.col("component").alias("other"), F.col("node").alias("larger"), F.col("n_shingles").alias("most"), "reach")
+    facing = small.select(*on, "component").distinct().join(large.select(*on, "other").distinct(), on).where("component <> other")
+    met = small.join(facing, [*on, "component"]).join(large, [*on, "other"])
+    alike = met.where(
+        (n <= F.col("most")) & (100 * n >= SIMILARITY * F.col("most")) & (n <= F.col("reach")) & (F.col("most") <= F.col("up_to")))
+    return alike.select(F.greatest("node", "larger").alias("a"), F.least("node", "larger").alias("b")).distinct()
 
 
 def _settle(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -259,13 +251,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     nodes = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
     sketched = sets.withColumnRenamed("doc_id", "node").join(nodes, ["digest", "node"]).dropDuplicates(["node"])
     buckets = sketched.select("node", F.explode("bands").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    shared = cut(buckets.join(crowded.select("bucket"), "bucket"))
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut(buckets.join(crowded, "bucket"))
     sketches = cut(rows_with_keys(sketched.select("node", "sketch"), cut(shared.select("node").distinct()), "node"))
 
-    # One leader order for all buckets gives each node few leaders; the most similar one joins it to its group.
-    alone = shared.withColumn("component", F.col("node"))
-    best = cut(_candidates(alone, sketches, [F.xxhash64("node")], ["node"]))
+    # The original of edited copies meets more nodes in its buckets than any copy does, so it leads them. One order for
+    # all buckets also gives each node few leaders; the most similar one joins it to its group.
+    alone = shared.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node").withColumn("component", F.col("node"))
+    best = cut(_candidates(alone, sketches, [-F.col("met")], ["node"]))
     links = cut(_confirmed(best, texts))
     groups = cut(connected_components(links))
     turn = 0
@@ -278,8 +271,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             break
         turn, links = turn + 1, links.union(new)
         groups = cut(connected_components(links))
-    sizes = sketched.select("node", "n_shingles")
-    groups = _settle(_unsettled(joined, sizes, texts), sketches, texts, links, groups)
+    groups = _settle(_unsettled(joined, texts), sketches, texts, links, groups)
 
     named = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
