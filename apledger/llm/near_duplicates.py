@@ -6,11 +6,11 @@ more are linked; every chain of links is one group. The steps:
 1. Hash each text's shingles and keep the minima of many universal hash
    functions. Equal sets become one node, so exact copies cost nothing further.
 2. Cut each signature into bands. Nodes that agree on a band share a bucket,
-   and each bucket elects a leader. Nodes are compared with leaders only,
-   never all with all, so a bucket with a third of the corpus stays linear.
+   and each bucket is led by the node that meets most others. That is the
+   original of edited copies, if there is one, and links them without comparing
+   all with all, so a bucket with a third of the corpus stays linear.
 3. Compare signatures first and confirm what remains on the full shingle sets.
-4. Find the connected components. While buckets still span several components,
-   elect new leaders at random and compare again, until a round links nothing new.
+4. Find the connected components.
 5. Settle the buckets that still span several components. Of their nodes, only
    the shingles that occur in more than one component matter, and each node needs
    enough of them to be alike to any other. Two sets that are alike share one
@@ -37,8 +37,6 @@ SIMILARITY = 75
 BANDS, BAND_ROWS = 32, 4
 #: Pairs whose signatures agree on a smaller share are not compared in full; five standard errors below SIMILARITY.
 SIGNATURE_SHARE = 0.55
-#: Random leaders that each bucket elects in a round; rounds end when none brings a new link.
-LEADERS = 4
 #: Nodes are paired within classes of size, each so much wider than the one before.
 CLASS_WIDTH = 1.03
 
@@ -87,11 +85,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the last two columns, the sketches of a node and a leader, by the share of equal minima."""
+    """Replaces the last two columns, the sketches of a pair, by the share of equal minima."""
     for batch in batches:
-        one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for k in (3, 4))
+        one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for k in (2, 3))
         share = pa.array((one == two).mean(axis=1), pa.float64())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], share], names=["node", "leader", "led", "share"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], share], names=["a", "b", "share"])
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -132,24 +130,22 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(_alike_in_full, _PAIRS)
 
 
-def _candidates(shared: DataFrame, sketches: DataFrame, orders: list[F.Column], best_per: list[str]) -> DataFrame:
-    """Pairs (a, b) of a node and a leader of another component from one of its buckets.
+def _shares(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) with similar sketches, and the share of equal minima."""
+    both = pairs.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other"), "b").select("a", "b", "sketch", "other")
+    return both.mapInArrow(_compare_sketches, f"{_PAIRS}, share double").where(F.col("share") >= SIGNATURE_SHARE)
 
-    Each bucket has one leader for each of ``orders``. Of the leaders with
-    similar sketches the most similar one counts for each value of ``best_per``.
+
+def _led(shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node and its most similar leader; ``shared`` has the nodes per bucket and how many there are (``n``).
+
+    One order for all buckets gives each node few leaders.
     """
-    firsts = [F.min(F.struct(o.alias("o"), F.col("node").alias("leader"), F.col("component").alias("led"))) for o in orders]
-    leaders = shared.groupBy("bucket").agg(
-        F.array(*firsts).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"),
-    ).where("low <> high").select("bucket", "leaders")
-    others = F.expr("filter(leaders, l -> l.led <> component)")
-    pairs = shared.join(leaders, "bucket").select("node", F.explode(others).alias("l")).select("node", "l.leader", "l.led").distinct()
-    compared = (
-        pairs.join(sketches, "node").join(sketches.toDF("leader", "other"), "leader")
-        .select("node", "leader", "led", "sketch", "other").mapInArrow(_compare_sketches, "node long, leader long, led long, share double")
-    )
-    best = compared.where(F.col("share") >= SIGNATURE_SHARE).groupBy(*best_per).agg(F.max(F.struct("share", "leader", "node")).alias("p"))
-    return best.select(F.greatest("p.node", "p.leader").alias("a"), F.least("p.node", "p.leader").alias("b")).distinct()
+    met = shared.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    leaders = met.groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "node"))["node"].alias("leader"))
+    pairs = shared.join(leaders, "bucket").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    best = _shares(pairs, sketches).groupBy("a").agg(F.max(F.struct("share", "b"))["b"].alias("b"))
+    return best.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _rarest(open_: DataFrame, texts: DataFrame) -> DataFrame:
@@ -211,12 +207,7 @@ def _settle(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, links: Data
     Of two components the pairs with the most similar sketches are compared
     first, then more and more of them, until one links the two or none is left.
     """
-    left = (
-        pairs.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other"), "b")
-        .select("a", "b", F.lit(0).cast("long").alias("led"), "sketch", "other")
-        .mapInArrow(_compare_sketches, "node long, leader long, led long, share double")
-        .where(F.col("share") >= SIGNATURE_SHARE).select(F.col("node").alias("a"), F.col("leader").alias("b"), "share")
-    )
+    left = _shares(pairs, sketches)
     tries = 1
     while True:
         named = left.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "two"), "b", "left").select(
@@ -255,22 +246,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = cut(buckets.join(crowded, "bucket"))
     sketches = cut(rows_with_keys(sketched.select("node", "sketch"), cut(shared.select("node").distinct()), "node"))
 
-    # The original of edited copies meets more nodes in its buckets than any copy does, so it leads them. One order for
-    # all buckets also gives each node few leaders; the most similar one joins it to its group.
-    alone = shared.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node").withColumn("component", F.col("node"))
-    best = cut(_candidates(alone, sketches, [-F.col("met")], ["node"]))
-    links = cut(_confirmed(best, texts))
+    links = cut(_confirmed(cut(_led(shared, sketches)), texts))
     groups = cut(connected_components(links))
-    turn = 0
-    while True:
-        orders = [F.xxhash64("bucket", "node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
-        joined = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        near = cut(_candidates(joined, sketches, orders, ["node", "led"]))
-        new = None if near.isEmpty() else cut(_confirmed(near, texts))
-        if new is None or new.isEmpty():
-            break
-        turn, links = turn + 1, links.union(new)
-        groups = cut(connected_components(links))
+    joined = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     groups = _settle(_unsettled(joined, texts), sketches, texts, links, groups)
 
     named = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
