@@ -17,15 +17,17 @@ from apledger.operators import merge as M
 from apledger.operators import scope as S
 from apledger.operators import spend as SP
 from apledger.operators import workflow as W
+from apledger.operators.completeness import fate_totals, line_fates
 from apledger.operators.ledger import LINE_OUTPUT, TRACE_OUTPUT, LedgerInputs, build_ledger
+from apledger.operators.refresh import CONFIGURATION, changed_entries, input_fingerprints, refresh_ledger
 from apledger.plans.common import tables
 from apledger.plans.sql_common import (
-    ELIGIBLE_LINKS, LATEST_ITEM, LATEST_WORKFLOW, MERGED_HEADERS, MERGED_LINES, PARKED_SIDE,
-    PO_TYPES, POSTED_SIDE, SCOPE, SCOPED_HEADERS, doc_key_eq, invoice_match, to_date, to_int,
+    ELIGIBLE_LINKS, ITEMS, LATEST_ITEM, LATEST_WORKFLOW, MATCHED, MERGED_HEADERS, MERGED_LINES, PARKED_SIDE,
+    PO_TYPES, POSTED_SIDE, SCOPE, SCOPED_HEADERS, doc_key_eq, invoice_match, to_date, to_int, to_num,
 )
 from apledger.schemas import DOC_KEY, LINE_KEY
 from apledger.sources.publish import (
-    finished_versions, publish_version, read_published, shared_dir,
+    checkpointed, finished_versions, publish_version, read_published, shared_dir,
 )
 from apledger.sources.tables import LedgerTables
 
@@ -80,6 +82,76 @@ def ledger_document_totals(spark: SparkSession, data_dir: str, as_of=None) -> Da
     return document_totals(line_grain_ledger(spark, data_dir, as_of))
 
 
+def ledger_completeness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Lines and amounts per source, company and fate: how many the ledger reports, and where the others are lost."""
+    return fate_totals(line_fates(ledger_inputs(tables(spark, data_dir)), as_of=as_of))
+
+
+_FIRST_LINE = """company NULLS LAST, doc_no NULLS LAST, fiscal_year NULLS LAST, line_no NULLS LAST, client NULLS LAST, po_no NULLS LAST,
+      po_item NULLS LAST, parked, header_parked, invoice_line_no NULLS LAST, vendor_id NULLS LAST, business NULLS LAST,
+      doc_amount NULLS LAST, local_amount NULLS LAST"""
+
+LEDGER_COMPLETENESS_SQL = "WITH" + ",".join(
+    [SCOPE, POSTED_SIDE, PARKED_SIDE, """
+merged_lines AS (
+  SELECT row_number() OVER () AS line_id, * FROM (SELECT DISTINCT * FROM (""" + MERGED_LINES.split("(", 1)[1].rsplit(")", 1)[0] + """))
+)""", SCOPED_HEADERS, MERGED_HEADERS, ITEMS, MATCHED, ELIGIBLE_LINKS, LATEST_WORKFLOW, LATEST_ITEM]) + f""",
+spend AS (
+  SELECT DISTINCT i.*, m.invoice_line_no, m.po_no, m.po_item FROM items i
+  LEFT JOIN matched m ON m.line_id = i.line_id
+  WHERE m.line_id IS NOT NULL OR i.source = 'ivy' OR NOT EXISTS (
+    SELECT 1 FROM matched o
+    WHERE o.source = i.source AND o.doc_no = i.doc_no AND (i.source = 'birch' OR o.company = i.company))
+),
+vendors AS (
+  SELECT DISTINCT source, vendor_id FROM vendor_master v
+  WHERE vendor_group IN (SELECT value FROM scope s WHERE s.source = v.source AND s.dimension = 'vendor_group')
+),
+attributed AS (
+  SELECT k.*, v.vendor_id, o.business, w.workflow_id, t.work_item_id
+  FROM (SELECT *, CASE WHEN length(reference_key) = 18
+                       THEN substr(reference_key, 11, 4) || substr(reference_key, 1, 10) || substr(reference_key, 15, 4)
+                       ELSE reference_key END AS object_key FROM spend WHERE reference_key IS NOT NULL) k
+  JOIN org_map o ON o.source_label = k.source AND o.company = k.company
+  LEFT JOIN vendors v ON v.source = k.source AND v.vendor_id = k.vendor_no
+  LEFT JOIN latest_workflow w ON w.source = k.source AND w.object_key = k.object_key
+  LEFT JOIN latest_item t ON t.source = w.source AND t.workflow_id = w.workflow_id
+),
+per_object AS (
+  SELECT * FROM attributed WHERE workflow_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source, object_key ORDER BY {_FIRST_LINE}) = 1
+),
+kept AS (
+  SELECT line_id FROM attributed WHERE workflow_id IS NULL
+  UNION
+  SELECT line_id FROM (
+    SELECT line_id FROM per_object
+    QUALIFY row_number() OVER (PARTITION BY source, company, doc_no
+      ORDER BY {to_num('work_item_id')} DESC NULLS LAST, work_item_id DESC NULLS LAST, {to_int('fiscal_year')} DESC NULLS LAST,
+               fiscal_year DESC NULLS LAST, parked, {_FIRST_LINE}) = 1)
+),
+fates AS (
+  SELECT l.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM items i WHERE i.line_id = l.line_id) THEN 'no_document'
+    WHEN NOT EXISTS (SELECT 1 FROM spend s WHERE {doc_key_eq('s', 'l')} AND s.line_no = l.line_no) THEN 'unmatched'
+    WHEN NOT EXISTS (SELECT 1 FROM org_map o WHERE o.source_label = l.source AND o.company = l.company) THEN 'unmapped_company'
+    WHEN NOT EXISTS (SELECT 1 FROM items i WHERE i.line_id = l.line_id AND i.reference_key IS NOT NULL) THEN 'no_reference_key'
+    WHEN l.line_id NOT IN (SELECT line_id FROM kept) THEN 'workflow'
+    WHEN l.source NOT IN ('elm', 'hazel') AND NOT EXISTS (
+      SELECT 1 FROM vendors v WHERE v.source = l.source AND v.vendor_id = l.vendor_no) THEN 'vendor_scope'
+    WHEN l.source = 'elm' AND NOT coalesce(l.company IN ('7010', '7100') OR (l.company = '7000' AND (
+      l.vendor_no BETWEEN '0000100001' AND '0000100003' OR l.vendor_no = '0000100005')), false) THEN 'vendor_rules'
+    WHEN l.source = 'fir' AND NOT coalesce(l.company IN ('8100', '8200', '8300', '1000') OR (
+      l.company = '8000' AND l.vendor_no BETWEEN '0000000000' AND '0999999999'), false) THEN 'vendor_rules'
+    ELSE 'reported' END AS fate
+  FROM merged_lines l
+)
+SELECT source, company, fate, count(*) AS line_count,
+       CAST(sum(CASE WHEN debit_credit = 'H' THEN -local_amount ELSE local_amount END) AS DECIMAL(28,2)) AS local_amount
+FROM fates GROUP BY ALL
+"""
+
+
 def source_ledger(spark: SparkSession, data_dir: str, source: str = "alder", as_of=None,
                   grain: str = "document",
                   profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES) -> DataFrame:
@@ -112,53 +184,27 @@ def publish_ledger(spark: SparkSession, data_dir: str, target: str | None = None
     return spark.read.parquet(publish_version(consolidated_ledger(spark, data_dir, as_of), target, version or _version_of(as_of)))
 
 
-def document_fingerprints(ledger: DataFrame) -> DataFrame:
-    """Per document key: row count and an order-independent hash of its rows."""
-    row_hash = F.xxhash64(*[F.col(c) for c in ledger.columns]).cast("decimal(38,0)")
-    return ledger.groupBy("source", "company", "doc_no", "fiscal_year").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum(row_hash).alias("_hash")
-    )
-
-
-def changed_documents(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Document keys whose ledger rows differ between two ledgers, or that are
-    in only one of them."""
-    keys = ["source", "company", "doc_no", "fiscal_year"]
-    a = document_fingerprints(old).withColumnsRenamed({"_rows": "_old_rows", "_hash": "_old_hash"})
-    b = document_fingerprints(new)
-    joined = a.join(b, keys, "full")
-    differs = (
-        ~F.col("_old_rows").eqNullSafe(F.col("_rows")) | ~F.col("_old_hash").eqNullSafe(F.col("_hash"))
-    )
-    return joined.where(differs).select(*keys)
-
-
-def upsert_documents(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Old ledger rows of unchanged documents plus new rows of changed ones."""
-    keys = ["source", "company", "doc_no", "fiscal_year"]
-    changed = changed_documents(old, new)
-    kept = old.join(changed, keys, "left_anti")
-    replaced = new.join(changed, keys, "left_semi")
-    return kept.unionByName(replaced).select(*new.columns)
-
-
 def ledger_incremental_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
                               as_of=None, version: str | None = None) -> DataFrame:
-    """Bring the published ledger up to date, replacing only changed documents.
+    """Bring the published ledger up to date by recomputing only the documents that changes can touch.
 
-    Documents are compared by a fingerprint of their rows; those whose lines,
-    headers or workflows changed (or that appeared or vanished) are replaced,
-    the rest are carried over, and the result is published as a new finished
-    version. The first run publishes the full ledger.
+    Fingerprints of the inputs are published beside the ledger. Compared with
+    those of the last version they tell what changed since. The first run, and one after a
+    change to the configuration or the first fiscal year, builds the whole ledger.
     """
-    target = target or _default_target(spark, "ledger", data_dir)
-    fresh = consolidated_ledger(spark, data_dir, as_of)
-    version = version or _version_of(as_of)
-    previous = [v for v in finished_versions(spark, target) if v != version]
-    if previous:
-        old = read_published(spark, target, version=previous[-1])
-        fresh = upsert_documents(old, fresh.select(*old.columns))
-    return spark.read.parquet(publish_version(fresh, target, version))
+    target = target or _default_target(spark, "current_ledger", data_dir)
+    version, known = version or _version_of(as_of), f"{target}_inputs"
+    inputs = ledger_inputs(tables(spark, data_dir))
+    state = checkpointed(input_fingerprints(inputs, as_of))
+    previous = [v for v in finished_versions(spark, target) if v != version][-1:]
+    fresh = None
+    if previous and previous[0] in finished_versions(spark, known):
+        changed = checkpointed(changed_entries(read_published(spark, known, version=previous[0]), state))
+        if changed.where(F.col("entry") == CONFIGURATION).isEmpty():
+            fresh = refresh_ledger(read_published(spark, target, version=previous[0]), inputs, changed, as_of=as_of)
+    path = publish_version(build_ledger(inputs, as_of=as_of) if fresh is None else fresh, target, version)
+    publish_version(state, known, version)
+    return spark.read.parquet(path)
 
 
 def workflow_attribution_line_grain(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

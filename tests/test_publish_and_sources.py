@@ -43,21 +43,8 @@ def test_publish_and_incremental_upsert(spark, odd, tmp_path):
     full = ledger.publish_ledger(spark, odd, target=target, version="0001")
     want = spark_bag(ledger.consolidated_ledger(spark, odd))
     assert spark_bag(full) == want
-    again = ledger.ledger_incremental_upsert(spark, odd, target=target, version="0002")
-    assert spark_bag(again) == want
-    assert ledger.changed_documents(full, again).count() == 0
-
-
-def test_upsert_replaces_only_changed_documents(spark, odd):
-    new = ledger.consolidated_ledger(spark, odd).cache()
-    one = new.select("source", "company", "doc_no", "fiscal_year").first()
-    is_doc = ((F.col("source") == one[0]) & (F.col("company") == one[1]) & (F.col("doc_no") == one[2])
-              & (F.col("fiscal_year") == one[3]))
-    old = new.withColumn("line_text", F.when(is_doc, F.lit("stale")).otherwise(F.col("line_text")))
-    changed = ledger.changed_documents(old, new).collect()
-    assert [tuple(r) for r in changed] == [tuple(one)]
-    assert spark_bag(ledger.upsert_documents(old, new)) == spark_bag(new)
-    new.unpersist()
+    for version in ("0002", "0003"):
+        assert spark_bag(ledger.ledger_incremental_upsert(spark, odd, target=target, version=version)) == want
 
 
 def test_catalog_missing_and_ambiguous_entries(spark):
