@@ -53,13 +53,13 @@ def is_compact_date(text: ColumnOrName) -> Column:
 def parse_compact_date(text: ColumnOrName) -> Column:
     """``yyyyMMdd`` text to a date; anything else ('00000000', '', '20230229') is NULL."""
     text = _col(text)
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def to_integer(text: ColumnOrName, dtype: str = "int") -> Column:
     """All-digit text to an integer, anything else to NULL."""
     text = _col(text)
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast(dtype))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(dtype))
 
 
 def invoice_number(reference_key: ColumnOrName = "reference_key") -> Column:

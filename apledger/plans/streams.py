@@ -23,7 +23,7 @@ def line_versions_stream(spark: SparkSession, data_dir: str, state_dir: str | No
     source = table_path(data_dir, "posted_lines")
     if state_dir is None:
         tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-        state_dir = f"{shared_dir(spark)}/line_versions_{tag}"
+        state_dir = f"{shared_dir(spark)}/newest_lines_{tag}"
     if is_folder(spark, source):
         source_dir, glob = source, None
     else:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apledger.operators.merge import latest_line_versions
 from apledger.schemas import POSTED_LINES
-from apledger.streaming.line_versions import compact_line_table, read_newest_lines, start_line_versions
+from apledger.streaming.line_versions import merge_line_versions, read_newest_lines, start_line_versions
 from builders import posted, table
 from oracle import spark_bag
 
@@ -62,13 +62,17 @@ def test_stream_equals_batch_result_for_any_order_and_restart(spark, tmp_path):
         assert spark_bag(_run(spark, inbox, state)) == want
 
 
-def test_compacted_table_has_one_row_per_key(spark, tmp_path):
-    inbox = str(tmp_path / "inbox")
-    os.makedirs(inbox)
-    source = _versions(spark)
-    _write_batches(source, inbox, list(range(7)))
-    state = str(tmp_path / "state")
-    _run(spark, inbox, state)
-    compacted = compact_line_table(spark, f"{state}/table", str(tmp_path / "compact"))
-    assert compacted.count() == compacted.select("source", "company", "doc_no", "fiscal_year", "line_no",
-                                                 "client").distinct().count() == 4
+def test_each_batch_leaves_one_row_per_key_and_writes_only_its_buckets(spark, tmp_path):
+    path = str(tmp_path / "table")
+    stamps = [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
+    first = table(spark, "posted_lines", [posted(line_no=f"{i:03d}", changed_at=stamps[1]) for i in range(200)])
+    assert len(merge_line_versions(first, path, buckets=16)) == 16
+    late = posted(line_no="007", changed_at=stamps[0], line_text="older")
+    newer = posted(line_no="008", changed_at=stamps[2], line_text="newer")
+    for batch in ([late], [newer], [newer, late]):
+        assert 1 <= len(merge_line_versions(table(spark, "posted_lines", batch), path)) <= len(batch)
+        rows = read_newest_lines(spark, path)
+        assert rows.count() == rows.select("line_no").distinct().count() == 200
+    assert [(r.line_no, r.line_text) for r in rows.where("line_text is not null").collect()] == [("008", "newer")]
+    assert merge_line_versions(first.limit(0), path) == []
+    assert read_newest_lines(spark, str(tmp_path / "nothing")).count() == 0
