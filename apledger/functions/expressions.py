@@ -84,6 +84,11 @@ def normalise_reference_key(reference_key: ColumnOrName = "reference_key") -> Co
     return F.when(F.length(key) == 18, reordered).otherwise(key)
 
 
+def composite_key(company: ColumnOrName = "company", doc_no: ColumnOrName = "doc_no", fiscal_year: ColumnOrName = "fiscal_year") -> Column:
+    """Workflow object key from a document's own key: company, number and year as stored, whatever its reference key says."""
+    return F.concat(_col(company), _col(doc_no), _col(fiscal_year))
+
+
 def display_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     """First and last name joined by a space, skipping NULL parts."""
     return F.concat_ws(" ", _col(first), _col(last))

@@ -42,6 +42,24 @@ SELECT source, company, doc_no, fiscal_year, parked, reference_key, object_key F
 """
 
 
+def composite_key(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Merged headers with the latest workflow linked under their own company, number and year.
+
+    It also finds approvals of documents whose reference key is missing or damaged.
+    """
+    t = tables(spark, data_dir)
+    heads = M.merged_headers(t.doc_headers, t.scope_rules, as_of).withColumn("object_key", E.composite_key())
+    latest = W.latest_workflow_per_object(t.workflow_links).drop("link_rows")
+    return heads.join(latest, W.OBJECT, "left").select(*HEADER_KEY, "object_key", "workflow_id")
+
+
+COMPOSITE_KEY_SQL = "WITH" + ",".join([SCOPE, SCOPED_HEADERS, MERGED_HEADERS, ELIGIBLE_LINKS, LATEST_WORKFLOW]) + """
+SELECT h.source, h.company, h.doc_no, h.fiscal_year, h.parked, h.company || h.doc_no || h.fiscal_year AS object_key, w.workflow_id
+FROM merged_headers h
+LEFT JOIN latest_workflow w ON w.source = h.source AND w.object_key = h.company || h.doc_no || h.fiscal_year
+"""
+
+
 def key_shape_audit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per source: header rows by reference-key shape, and rows kept by normalisation.
 

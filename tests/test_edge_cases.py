@@ -298,12 +298,12 @@ def test_signs_and_currency_factors(spark):
 
 
 def test_compact_dates_and_integers(spark):
-    texts = ["20240229", "99991231", "20230229", "00000000", "", "2024011", " 20240101", None]
+    texts = ["20240229", "99991231", "20230229", "00000000", "", "2024011", " 20240101", "20240101\n", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(E.parse_compact_date("t")).collect()]
-    assert got == [dt.date(2024, 2, 29), dt.date(9999, 12, 31)] + [None] * 6
-    nums = spark.createDataFrame([("2024",), ("13",), ("1.5",), (" 7",), (None,)], "t string")
-    assert [r[0] for r in nums.select(E.to_integer("t")).collect()] == [2024, 13, None, None, None]
+    assert got == [dt.date(2024, 2, 29), dt.date(9999, 12, 31)] + [None] * 7
+    nums = spark.createDataFrame([("2024",), ("13",), ("1.5",), (" 7",), ("7\n",), (None,)], "t string")
+    assert [r[0] for r in nums.select(E.to_integer("t")).collect()] == [2024, 13, None, None, None, None]
 
 
 def test_unmapped_company_and_source_isolation(spark):
