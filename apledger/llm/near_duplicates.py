@@ -38,7 +38,7 @@ BANDS, BAND_ROWS = 32, 4
 #: Pairs whose signatures agree on a smaller share are not compared in full; five standard errors below SIMILARITY.
 SIGNATURE_SHARE = 0.55
 #: Nodes are paired within classes of size, each so much wider than the one before.
-CLASS_WIDTH = 1.03
+CLASS_WIDTH = 1.015
 
 _RANDOM = np.random.default_rng(7919)
 _FACTORS = _RANDOM.integers(0, 2**63, (BANDS * BAND_ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
