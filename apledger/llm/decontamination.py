@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apledger.llm.storage import cut, read_corpus
+from apledger.llm.storage import cut, read_corpus, with_frugal_tasks
 from apledger.llm.words import hashed_shingles, hashed_words
 
 SEED_WORDS = 3
@@ -162,6 +162,7 @@ def _searcher(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return search
 
 
+@with_frugal_tasks
 def benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains: doc_id, item_id and score.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apledger.llm.components import connected_components
-from apledger.llm.storage import cut, join_table, read_corpus, rows_with_keys, with_tidy_shuffles, without_rejected
+from apledger.llm.storage import cut, join_table, read_corpus, rows_with_keys, with_frugal_tasks, without_rejected
 from apledger.llm.words import hashed_shingles, hashed_words, mix
 
 SHINGLE_WORDS = 5
@@ -102,12 +102,11 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All shingles of each text, with their number."""
     for batch in batches:
-        row = 0
-        for own in _sets(batch.column(1)):
-            if len(own):
-                node = pa.repeat(batch.column(0)[row], len(own))
-                yield pa.RecordBatch.from_arrays([node, pa.repeat(len(own), len(own)), pa.array(own.view(np.int64))], names=["node", "n_shingles", "key"])
-            row += 1
+        sets = list(_sets(batch.column(1)))
+        n = np.array([len(own) for own in sets], dtype=np.int64)
+        nodes = batch.column(0).take(pa.array(np.repeat(np.arange(len(n)), n)))
+        keys = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([nodes, pa.array(np.repeat(n, n)), pa.array(keys)], names=["node", "n_shingles", "key"])
 
 
 def _alike_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +223,7 @@ def _settle(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, links: Data
         tries *= 8
 
 
-@with_tidy_shuffles
+@with_frugal_tasks
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 

@@ -30,23 +30,25 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def with_tidy_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let Spark delete the shuffle files of each query when it ends, while ``operator`` works on its first argument.
+#: What an operator sets for its own queries. Shuffle files would otherwise fill the disks while it repeats its steps, as they
+#: usually stay until the driver collects its garbage. Batches of fewer rows bound the memory that long texts take in Spark and in Python.
+FRUGAL = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
-    An operator that repeats its steps would otherwise fill the disks, as the
-    files usually stay until the driver collects its garbage.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+def with_frugal_tasks(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run the queries that ``operator`` makes of its first argument with the settings FRUGAL, and restore the session's own."""
 
     @wraps(operator)
     def run(df: DataFrame, *args, **options) -> DataFrame:
         conf = df.sparkSession.conf
-        before = conf.get(setting, "false")
-        conf.set(setting, "true")
+        before = {name: conf.get(name) for name in FRUGAL}
+        for name, value in FRUGAL.items():
+            conf.set(name, value)
         try:
             return operator(df.select("*"), *args, **options)
         finally:
-            conf.set(setting, before)
+            for name, value in before.items():
+                conf.set(name, value)
 
     return run
 
