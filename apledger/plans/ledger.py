@@ -26,6 +26,7 @@ from apledger.plans.sql_common import (
     PO_TYPES, POSTED_SIDE, SCOPE, SCOPED_HEADERS, doc_key_eq, invoice_match, to_date, to_int, to_num,
 )
 from apledger.schemas import DOC_KEY, LINE_KEY
+from apledger.sources.located import located_tables
 from apledger.sources.publish import (
     checkpointed, finished_versions, publish_version, read_published, shared_dir,
 )
@@ -50,6 +51,15 @@ def consolidated_ledger(spark: SparkSession, data_dir: str, as_of=None, grain: s
     return build_ledger(ledger_inputs(tables(spark, data_dir), enriched), profiles, as_of, grain)
 
 
+def located_ledger(spark: SparkSession, catalog: DataFrame, as_of=None, grain: str = "document",
+                   profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES) -> DataFrame:
+    """The item ledger of the profiled sources, read from the extracts that ``catalog`` locates.
+
+    Extracts of other sources are not opened. The result equals the ledger over shared tables with the same rows.
+    """
+    return build_ledger(LedgerInputs(**located_tables(spark, catalog, profiles)), profiles, as_of, grain)
+
+
 def enriched_ledger(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The consolidated ledger with purchase-order headers, service entry sheets,
     the vendors' reconciliation accounts and the agents' names."""

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from apledger import config
 from apledger.operators.relational import union_strict
 from apledger.plans import extracts, ledger, streams
 from apledger.plans.common import tables
@@ -14,8 +15,10 @@ from apledger.schemas import POSTED_LINES
 from apledger.sources.catalog import CatalogError, require_locations, resolve_locations
 from apledger.sources.conform import conform_schema, conform_sources, fill_constants
 from apledger.sources.files import read_lookup_csv, read_typed_csv, scan_sources
+from apledger.sources.located import EXTRACTS, located_tables
 from apledger.sources.publish import finished_versions, publish_version, read_published
 from apledger.schemas import SCOPE_RULES
+from builders import table
 from oracle import spark_bag
 
 
@@ -122,3 +125,28 @@ def test_tables_and_streams_are_read_by_uri(spark, tmp_path):
     tables(spark, odd).posted_lines.repartition(2).write.parquet(f"{tmp_path}/in/posted_lines.parquet")
     counts = [streams.line_versions_stream(spark, f"{scheme}{tmp_path}/in", state_dir=f"{tmp_path}/state{i}").count() for i, scheme in enumerate(("", "file:"))]
     assert counts[0] == counts[1] > 0
+
+
+def test_located_tables_share_a_scan_or_take_the_folder_of_their_source(spark, tmp_path):
+    rows = [dict(source=s, vendor_id="0000000100", vendor_name=s) for s in ("alder", "birch", "cedar")]
+    vendors, empty = table(spark, "vendor_master", rows), {}
+    vendors.where("source <> 'cedar'").write.parquet(f"{tmp_path}/shared")
+    vendors.where("source = 'cedar'").drop("source").write.parquet(f"{tmp_path}/cedar")
+    for name, extracts in EXTRACTS.items():
+        table(spark, name, []).write.parquet(f"{tmp_path}/{name}")
+        empty |= {e: f"{tmp_path}/{name}" for e in extracts}
+    places = [(s, e, path) for s in ("alder", "birch", "cedar") for e, path in empty.items() if e != "vendor_master"]
+    places += [("alder", "vendor_master", f"{tmp_path}/shared"), ("birch", "vendor_master", f"{tmp_path}/shared")]
+    profiles = [config.SourceProfile(s) for s in ("alder", "birch", "cedar")]
+    columns = "source string, entity string, path string"
+    with pytest.raises(CatalogError, match="cedar"):
+        located_tables(spark, spark.createDataFrame(places, columns), profiles)
+    catalog = spark.createDataFrame([*places, ("cedar", "vendor_master", f"{tmp_path}/cedar")], columns)
+    read = located_tables(spark, catalog, profiles)["vendor_master"]
+    assert sorted((r.source, r.vendor_name) for r in read.collect()) == [(s, s) for s in ("alder", "birch", "cedar")]
+    assert len(read.inputFiles()) == len({*read.inputFiles()})
+    only = located_tables(spark, catalog, profiles[:1])["vendor_master"]
+    assert [r.source for r in only.collect()] == ["alder"]
+    both = spark.createDataFrame([*places, ("cedar", "vendor_master", f"{tmp_path}/cedar")], columns).replace(f"{tmp_path}/shared", f"{tmp_path}/cedar")
+    with pytest.raises(ValueError, match="no column source"):
+        located_tables(spark, both, profiles)
