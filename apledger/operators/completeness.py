@@ -18,7 +18,8 @@ from apledger.operators import merge as M
 from apledger.operators import scope as S
 from apledger.operators import spend as SP
 from apledger.operators.ledger import (
-    LINE_ID, LedgerInputs, attributed_lines, configured, enriched_invoice_lines, group_required, invoice_headers)
+    LINE_ID, LedgerInputs, attributed_lines, configured, enriched_invoice_lines, group_required, invoice_headers,
+    with_vendor_verdict)
 from apledger.operators.relational import null_safe_join_key
 from apledger.schemas import DOC_KEY, LINE_KEY
 from apledger.sources.publish import checkpointed
@@ -58,9 +59,9 @@ def line_fates(inputs: LedgerInputs, profiles: Sequence[config.SourceProfile] =
         .when(F.col("_mapped").isNull(), "unmapped_company").when(~F.col("_keyed"), "no_reference_key")
         .when(F.col("_kept").isNull(), "workflow")
         .when(group_required(profiles) & F.col("_in_group").isNull(), "vendor_scope")
-        .when(~S.vendor_allowed(profiles), "vendor_rules").otherwise("reported")
+        .when(~F.col("vendor_allowed"), "vendor_rules").otherwise("reported")
     )
-    return judged.select(*lines.columns, fate.alias("fate"))
+    return with_vendor_verdict(judged, inputs, profiles).select(*lines.columns, fate.alias("fate"))
 
 
 def fate_totals(lines: DataFrame) -> DataFrame:

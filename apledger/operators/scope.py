@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apledger import config
 from apledger.config import SourceProfile
 from apledger.functions import expressions as E
+from apledger.operators.relational import null_safe_join_key
+from apledger.schemas import VENDOR_RULES
 
 SCOPE_DIMENSIONS = ("company", "gl_account", "vendor_group")
 
@@ -121,6 +123,39 @@ def vendor_allowed(profiles: Sequence[SourceProfile]) -> Column:
     return F.coalesce(allowed, F.lit(False))
 
 
+def vendor_rule_table(spark: SparkSession, profiles: Sequence[SourceProfile]) -> DataFrame:
+    """The profiles' vendor restrictions as rows of source, company, vendor_from and vendor_to."""
+    rows = [(p.source, r.company, r.vendor_from, r.vendor_to) for p in profiles for r in p.vendor_rules]
+    return spark.createDataFrame(rows, VENDOR_RULES)
+
+
+def flag_allowed_vendors(rows: DataFrame, rules: DataFrame, flag: str = "vendor_allowed") -> DataFrame:
+    """``rows`` with the verdict of a table of vendor rules, which may be as long as the vendor master.
+
+    The meaning is that of :func:`vendor_allowed`, and every row stays once
+    however many rules fit it. Ranges are not joined to rows: the distinct vendors of each company are
+    sorted among the lower bounds of its rules, and a vendor is allowed if the
+    farthest upper bound that began before it reaches it.
+    """
+    company, vendor = ["source", "company"], ["source", "company", "vendor_no"]
+    anyone = F.col("vendor_from").isNull() & F.col("vendor_to").isNull()
+    companies = rules.groupBy(*company).agg(F.max(anyone).alias("_anyone"))
+    sources = rules.select("source").distinct().withColumn("_ruled", F.lit(True))
+    reach = F.struct(F.col("vendor_to").isNull().alias("open"), F.col("vendor_to").alias("last"))
+    starts = rules.select(*company, F.coalesce("vendor_from", F.lit("")).alias("vendor_no"), F.lit(False).alias("_asked"), reach.alias("_reach"))
+    asked = rows.select(*vendor).where("vendor_no is not null").distinct().join(companies.where("not _anyone"), company, "left_semi")
+    line_up = starts.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*company).orderBy("vendor_no", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fitting = line_up.withColumn("_reach", F.max("_reach").over(so_far)).where("_asked and (_reach.open or _reach.last >= vendor_no)").select(
+        *company, F.col("vendor_no").alias("_vendor"), F.lit(True).alias("_fits"))
+    judged = (
+        rows.withColumn("_vendor", null_safe_join_key(F.col("vendor_no"), rows.columns))
+        .join(sources, "source", "left").join(companies, company, "left").join(fitting, [*company, "_vendor"], "left")
+    )
+    allowed = F.col("_ruled").isNull() | F.coalesce("_anyone", F.lit(False)) | F.col("_fits").isNotNull()
+    return judged.select(*rows.columns, allowed.alias(flag))
+
+
 def require_vendor_group(items: DataFrame, applies: Column) -> DataFrame:
     """Drop rows without an in-scope vendor where ``applies`` holds for the row."""
     return items.where(~F.coalesce(applies, F.lit(True)) | F.col("vendor_group").isNotNull())

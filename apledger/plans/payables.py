@@ -7,30 +7,19 @@ Each job counts a delivered line once, however often it was delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apledger import config
 from apledger.functions import expressions as E
 from apledger.operators import merge as M
+from apledger.operators import spend as SP
 from apledger.operators import workflow as W
-from apledger.plans.common import tables
-from apledger.plans.sql_common import ELIGIBLE_LINKS, MERGED, NORMALISED_KEYS, doc_key_eq, to_date, to_num
-from apledger.schemas import DOC_KEY, VERSION_KEY
-
-AMOUNT = "decimal(28,2)"
-
-
-def distinct_lines(spark: SparkSession, data_dir: str, as_of, *columns: str) -> DataFrame:
-    """Merged vendor lines with the given columns, repeated deliveries once.
-
-    Deliveries that agree in the line's key, client and change stamp are
-    copies, so comparing these and the chosen columns compares whole rows.
-    """
-    t = tables(spark, data_dir)
-    lines = M.merged_vendor_lines(t.posted_lines, t.parked_lines, t.scope_rules, as_of)
-    return lines.select(*dict.fromkeys([*VERSION_KEY, "changed_at", "parked", *columns])).distinct()
-
+from apledger.operators.relational import union_strict
+from apledger.plans.common import AMOUNT, distinct_lines, tables
+from apledger.plans.spending import invoice_items
+from apledger.plans.sql_common import ELIGIBLE_LINKS, ITEMS, MATCHED, MERGED, NORMALISED_KEYS, doc_key_eq, to_date, to_num
+from apledger.schemas import DOC_KEY
 
 def _is_open(clearing: Column) -> Column:
     return clearing.isNull() | (clearing == "")
@@ -188,3 +177,129 @@ SELECT source, company, count(*) AS document_count, count(*) FILTER (pending) AS
        quantile_cont(days, 0.5) FILTER (NOT pending) AS median_days, quantile_cont(days, 0.9) FILTER (NOT pending) AS p90_days
 FROM timed GROUP BY ALL
 """
+
+
+def cash_outflow_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Expected payments of open vendor lines per company and week.
+
+    A line is expected to be paid as long after its due date as its vendor is usually paid
+    (the lower median of the vendor's paid lines), but not before ``as_of``.
+    Lines without a due date have no week.
+    """
+    columns = ("vendor_no", "debit_credit", "local_amount", "baseline_date", "net_days", "payment_block", "clearing_date", "clearing_doc_no")
+    due = F.date_add(E.parse_compact_date("baseline_date"), F.col("net_days"))
+    lines = distinct_lines(spark, data_dir, as_of, *columns).withColumn("due", due)
+    is_open = F.col("parked") | _is_open(F.col("clearing_doc_no"))
+    delay = F.datediff(E.parse_compact_date("clearing_date"), F.col("due"))
+    paid = lines.where(~is_open & (F.col("debit_credit") == "H")).select("source", "vendor_no", delay.alias("delay"))
+    usual = paid.where("vendor_no is not null and delay is not null").groupBy("source", "vendor_no").agg(
+        F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY delay))").alias("usual_delay"))
+    expected = F.greatest(F.date_add("due", F.coalesce("usual_delay", F.lit(0))), F.lit(config.as_date(as_of)))
+    week = F.when(F.col("due").isNotNull(), F.trunc(expected, "week"))
+    blocked = F.col("payment_block") != ""
+    amount = E.signed_amount("local_amount")
+    return lines.where(is_open).join(usual, ["source", "vendor_no"], "left").groupBy("source", "company", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("line_count"), _total(amount, F.lit(True)).alias("amount"), _total(amount, blocked).alias("blocked"))
+
+
+CASH_OUTFLOW_FORECAST_SQL = MERGED + f""",
+lines AS (
+  SELECT *, {to_date('baseline_date')}::DATE + net_days AS due, parked OR coalesce(clearing_doc_no, '') = '' AS is_open
+  FROM (SELECT DISTINCT * FROM merged_lines)),
+usual AS (
+  SELECT source, vendor_no, quantile_disc(date_diff('day', due, {to_date('clearing_date')}::DATE), 0.5) AS delay
+  FROM lines WHERE NOT is_open AND debit_credit = 'H' GROUP BY ALL)
+SELECT l.source, l.company,
+       CASE WHEN due IS NOT NULL THEN date_trunc('week', greatest(due + coalesce(u.delay, 0)::INTEGER, DATE '2026-12-31'))::DATE END AS week,
+       count(*) AS line_count, coalesce(sum(CASE WHEN debit_credit = 'H' THEN -local_amount ELSE local_amount END), 0) AS amount,
+       coalesce(sum(CASE WHEN debit_credit = 'H' THEN -local_amount ELSE local_amount END) FILTER (payment_block <> ''), 0) AS blocked
+FROM lines l LEFT JOIN usual u ON u.source = l.source AND u.vendor_no = l.vendor_no
+WHERE is_open GROUP BY ALL
+"""
+
+
+def payables_rollforward(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each company's payables month by month: opening balance, postings, clearings and closing balance.
+
+    Months without events are listed too. Lines without a real posting date,
+    or cleared without a real clearing date, are left out.
+    """
+    t = tables(spark, data_dir)
+    heads = M.merged_headers(t.doc_headers, t.scope_rules, as_of).select(
+        *DOC_KEY, F.trunc(E.parse_compact_date("posting_date"), "month").alias("posted_in")).distinct()
+    lines = distinct_lines(spark, data_dir, as_of, "debit_credit", "local_amount", "clearing_date", "clearing_doc_no").where(~F.col("parked"))
+    still_open = _is_open(F.col("clearing_doc_no"))
+    dated = lines.join(heads, DOC_KEY).withColumn(
+        "cleared_in", F.when(~still_open, F.trunc(E.parse_compact_date("clearing_date"), "month"))
+    ).where(F.col("posted_in").isNotNull() & (still_open | F.col("cleared_in").isNotNull()))
+    events = dated.select("source", "company", E.signed_amount("local_amount").alias("amount"), F.explode(F.array(
+        F.struct(F.col("posted_in").alias("month"), F.lit(1).alias("lines")), F.struct(F.col("cleared_in").alias("month"), F.lit(-1).alias("lines")))).alias("event"))
+    company, lines_moved = ["source", "company"], F.col("event.lines")
+    moved = events.where("event.month is not null").groupBy(*company, F.col("event.month").alias("month")).agg(
+        _total(F.col("amount"), lines_moved == 1).alias("posted"), _total(F.col("amount"), lines_moved == -1).alias("cleared"), F.sum(lines_moved).alias("moved"))
+    months = moved.groupBy(*company).agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy(*company).orderBy("month")
+    every = months.join(moved, [*company, "month"], "left").fillna(0)
+    rolled = every.withColumns({"closing": F.sum(F.col("posted") - F.col("cleared")).over(so_far), "open_lines": F.sum("moved").over(so_far)})
+    opening = F.col("closing") - F.col("posted") + F.col("cleared")
+    return rolled.select(*company, "month", opening.cast(AMOUNT).alias("opening"), "posted", "cleared", F.col("closing").cast(AMOUNT).alias("closing"), "open_lines")
+
+
+PAYABLES_ROLLFORWARD_SQL = MERGED + f""",
+lines AS (
+  SELECT l.source, l.company, coalesce(CASE WHEN debit_credit = 'H' THEN -local_amount ELSE local_amount END, 0) AS amount,
+         date_trunc('month', {to_date('h.posting_date')})::DATE AS posted_in, coalesce(clearing_doc_no, '') = '' AS is_open,
+         CASE WHEN clearing_doc_no <> '' THEN date_trunc('month', {to_date('clearing_date')})::DATE END AS cleared_in
+  FROM (SELECT DISTINCT * FROM merged_lines) l
+  JOIN (SELECT DISTINCT source, company, doc_no, fiscal_year, posting_date FROM merged_headers) h ON {doc_key_eq('h', 'l')}
+  WHERE NOT l.parked),
+kept AS (SELECT * FROM lines WHERE posted_in IS NOT NULL AND (is_open OR cleared_in IS NOT NULL)),
+months AS (
+  SELECT source, company, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month
+  FROM (SELECT source, company, min(least(posted_in, cleared_in)) AS first_month, max(greatest(posted_in, cleared_in)) AS last_month
+        FROM kept GROUP BY ALL))
+SELECT m.source, m.company, m.month,
+       coalesce(sum(amount) FILTER (posted_in < m.month), 0) - coalesce(sum(amount) FILTER (cleared_in < m.month), 0) AS opening,
+       coalesce(sum(amount) FILTER (posted_in = m.month), 0) AS posted, coalesce(sum(amount) FILTER (cleared_in = m.month), 0) AS cleared,
+       coalesce(sum(amount) FILTER (posted_in <= m.month), 0) - coalesce(sum(amount) FILTER (cleared_in <= m.month), 0) AS closing,
+       count(*) FILTER (posted_in <= m.month) - count(*) FILTER (cleared_in <= m.month) AS open_lines
+FROM months m JOIN kept k ON k.source = m.source AND k.company = m.company GROUP BY ALL
+"""
+
+
+def duty_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Documents where one user did two duties that different people should do.
+
+    ``entered_approved``: entered the document and completed an approval step.
+    ``parked_posted``: parked and posted it. ``service_approved``: recorded and approved a service that it bills.
+    """
+    t, items = invoice_items(spark, data_dir, as_of)
+    heads = M.merged_headers(t.doc_headers, t.scope_rules, as_of)
+    flows = W.eligible_links(t.workflow_links).select("source", "object_key", "workflow_id").distinct()
+    approved = t.work_items.where("work_item_type = 'W' and work_item_status = 'COMPLETED'").select(
+        "source", "workflow_id", F.col("actual_agent").alias("user_id")).distinct()
+    approvers = flows.join(approved, ["source", "workflow_id"]).select("source", "object_key", "user_id").distinct()
+    entered = M.normalised_reference_keys(heads).withColumn("user_id", F.col("entered_by")).join(approvers, ["source", "object_key", "user_id"])
+    posted = heads.where("not parked and parked_by = entered_by").withColumn("user_id", F.col("entered_by"))
+    services = t.service_entries.where("service_created_by = service_approver").select(
+        "source", F.col("sheet_no").alias("invoice_ref_doc"), "po_no", F.col("service_approver").alias("user_id")).distinct()
+    billed = SP.matched_invoice_lines(items, t.invoice_lines).join(services, ["source", "invoice_ref_doc", "po_no"])
+    found = {"entered_approved": entered, "parked_posted": posted, "service_approved": billed}
+    parts = [rows.select(*DOC_KEY, F.lit(conflict).alias("conflict"), "user_id") for conflict, rows in found.items()]
+    return union_strict(*parts).where("user_id <> ''").distinct()
+
+
+DUTY_CONFLICTS_SQL = MERGED + "," + ",".join([ITEMS, MATCHED, ELIGIBLE_LINKS, NORMALISED_KEYS]) + """
+SELECT source, company, doc_no, fiscal_year, 'entered_approved' AS conflict, entered_by AS user_id FROM normalised n
+WHERE entered_by <> '' AND EXISTS (
+  SELECT 1 FROM eligible_links e JOIN work_items i ON i.source = e.source AND i.workflow_id = e.workflow_id
+  WHERE e.source = n.source AND e.object_key = n.object_key AND i.work_item_type = 'W' AND i.work_item_status = 'COMPLETED'
+    AND i.actual_agent = n.entered_by)
+UNION
+SELECT source, company, doc_no, fiscal_year, 'parked_posted', entered_by FROM merged_headers
+WHERE NOT parked AND parked_by = entered_by AND entered_by <> ''
+UNION
+SELECT m.source, m.company, m.doc_no, m.fiscal_year, 'service_approved', s.service_approver
+FROM matched m JOIN service_entries s ON s.source = m.source AND s.sheet_no = m.invoice_ref_doc AND s.po_no = m.po_no
+WHERE s.service_created_by = s.service_approver AND s.service_approver <> ''
+"""

@@ -12,7 +12,7 @@ from apledger.functions import expressions as E
 from apledger.operators import merge as M
 from apledger.operators import scope as S
 from apledger.operators import spend as SP
-from apledger.plans.common import tables
+from apledger.plans.common import AMOUNT, distinct_lines, tables
 from apledger.plans.sql_common import (
     CLASSIFIED, ITEM_COLS, ITEMS, MATCHED, MERGED, PO_TYPES, doc_key_eq, invoice_match,
     to_date,
@@ -178,7 +178,8 @@ def vendor_rules_filter(spark: SparkSession, data_dir: str, as_of=None,
                         profiles=config.DEFAULT_PROFILES) -> DataFrame:
     """Merged lines after the per-company vendor restrictions of the profiles."""
     t, lines, _ = merged_lines_and_headers(spark, data_dir, as_of, profiles)
-    return lines.where(S.vendor_allowed(profiles)).select(*ITEM_KEY, "vendor_no")
+    judged = S.flag_allowed_vendors(lines.select(*ITEM_KEY, "vendor_no"), S.vendor_rule_table(spark, profiles))
+    return judged.where("vendor_allowed").drop("vendor_allowed")
 
 
 VENDOR_RULES_FILTER_SQL = MERGED + f"""
@@ -347,3 +348,48 @@ FROM posted_lines l LEFT JOIN (SELECT DISTINCT * FROM vendor_companies) v
   ON v.source = l.source AND v.company = l.company AND v.vendor_no = l.vendor_no
 WHERE l.account_type = 'K' AND l.special_gl_flag = '' AND l.balance_sheet_flag = 'X'
 """
+
+
+def business_spend_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Invoiced spend per year and currency by business and sub-business, with subtotals, split by purchase-order backing.
+
+    A company that belongs to two businesses counts in both, but once in the total.
+    """
+    t, classified = classified_items(spark, data_dir, as_of)
+    types = classified.select(*LINE_KEY, "spend_type").distinct()
+    heads = M.merged_headers(t.doc_headers, t.scope_rules, as_of).select(*DOC_KEY, "local2_currency").distinct()
+    lines = distinct_lines(spark, data_dir, as_of, "vendor_no", "debit_credit", "local2_amount").join(types, LINE_KEY).join(heads, DOC_KEY)
+    amount = E.signed_amount("local2_amount")
+    # Levels depend on the company alone, so lines are summed per company and vendor before they are repeated for each level.
+    sums = lines.groupBy("fiscal_year", "local2_currency", "source", "company", "vendor_no").agg(
+        F.count(F.lit(1)).alias("lines"), *(F.sum(F.when(F.col("spend_type") == kind, amount)).alias(kind) for kind in (config.PO_BACKED, config.NON_PO)))
+    none = F.lit(None).cast("string")
+    levels = [("sub_business", F.col("business"), F.col("sub_business")), ("business", F.col("business"), none), ("total", none, none)]
+    places = t.org_map.select("source_label", "company", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("level"), b.alias("business"), s.alias("sub_business")) for name, b, s in levels))).alias("place"))
+    placed = SP.map_organisation(sums, places.select("source_label", "company", "place.*").distinct())
+    return placed.groupBy("fiscal_year", "local2_currency", "level", "business", "sub_business").agg(
+        F.sum("lines").alias("line_count"), F.count_distinct("source", "vendor_no").alias("vendor_count"),
+        *(F.coalesce(F.sum(kind), F.lit(0)).cast(AMOUNT).alias(name) for kind, name in ((config.PO_BACKED, "po_amount"), (config.NON_PO, "other_amount"))))
+
+
+BUSINESS_SPEND_REPORT_SQL = MERGED + "," + ",".join([ITEMS, MATCHED, CLASSIFIED]) + f""",
+numbered AS (
+  SELECT row_number() OVER () AS line_id, l.*, CASE WHEN debit_credit = 'H' THEN -local2_amount ELSE local2_amount END AS amount
+  FROM (SELECT DISTINCT * FROM merged_lines) l),
+spend AS (
+  SELECT DISTINCT n.*, c.spend_type, h.local2_currency, o.business, o.sub_business
+  FROM numbered n
+  JOIN (SELECT DISTINCT source, company, doc_no, fiscal_year, line_no, spend_type FROM classified) c
+    ON {doc_key_eq('c', 'n')} AND c.line_no = n.line_no
+  JOIN merged_headers h ON {doc_key_eq('h', 'n')}
+  JOIN org_map o ON o.source_label = n.source AND o.company = n.company),
+levelled AS (
+  SELECT 'sub_business' AS level, * FROM spend
+  UNION SELECT 'business', * REPLACE (NULL AS sub_business) FROM spend
+  UNION SELECT 'total', * REPLACE (NULL AS business, NULL AS sub_business) FROM spend)
+SELECT fiscal_year, local2_currency, level, business, sub_business, count(*) AS line_count,
+       count(DISTINCT source || '/' || vendor_no) AS vendor_count,
+       coalesce(sum(amount) FILTER (spend_type = 'LIV'), 0) AS po_amount, coalesce(sum(amount) FILTER (spend_type = 'FI'), 0) AS other_amount
+FROM levelled GROUP BY ALL
+"""

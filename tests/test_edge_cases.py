@@ -7,6 +7,8 @@ checks the exact rows expected.
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from apledger.operators import workflow as W
 from apledger.operators.ledger import build_ledger
 from apledger.plans import workflows
 from apledger.plans.ledger import document_totals
+from apledger.schemas import VENDOR_RULES
 from builders import header, inputs, parked, posted, scope, table
 
 ALDER = [p for p in config.DEFAULT_PROFILES if p.source == "alder"]
@@ -276,10 +279,31 @@ def test_vendor_rules(spark):
                                          "0000100006", None)]
     rows += [("elm", "7010", "0000999999"), ("elm", "7999", "0000100001"), ("alder", "7999", None)]
     df = spark.createDataFrame(rows, "source string, company string, vendor_no string")
-    got = df.where(S.vendor_allowed(profiles))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted([
-        ("elm", "7000", "0000100001"), ("elm", "7000", "0000100003"), ("elm", "7000", "0000100005"),
-        ("elm", "7010", "0000999999"), ("alder", "7999", None)], key=str)
+    by_table = S.flag_allowed_vendors(df, S.vendor_rule_table(spark, profiles)).where("vendor_allowed").drop("vendor_allowed")
+    for got in (df.where(S.vendor_allowed(profiles)), by_table):
+        assert sorted(map(tuple, got.collect()), key=str) == sorted([
+            ("elm", "7000", "0000100001"), ("elm", "7000", "0000100003"), ("elm", "7000", "0000100005"),
+            ("elm", "7010", "0000999999"), ("alder", "7999", None)], key=str)
+
+
+def test_many_vendor_rules_equal_comparing_every_range(spark):
+    draw = random.Random(5)
+
+    def vendor(blank=0.1):
+        return None if draw.random() < blank else str(draw.randint(0, 400)).zfill(draw.choice([3, 10]))
+
+    rules = [(s, str(draw.randint(1, 3)), vendor(), vendor()) for s in ("elm", "fir") for _ in range(12)]
+    rows = [(draw.choice(["elm", "fir", "ivy"]), str(draw.randint(1, 4)), vendor()) for _ in range(400)]
+    table_of_rules = spark.createDataFrame(rules, VENDOR_RULES)
+    df = spark.createDataFrame(rows, "source string, company string, vendor_no string")
+
+    def fits(row, rule):
+        low, high = rule[2:]
+        return row[:2] == rule[:2] and ((low, high) == (None, None) or (
+            row[2] is not None and (low is None or row[2] >= low) and (high is None or row[2] <= high)))
+
+    want = Counter((*row, row[0] == "ivy" or any(fits(row, r) for r in rules)) for row in rows)
+    assert Counter(map(tuple, S.flag_allowed_vendors(df, table_of_rules).collect())) == want
 
 
 def test_signs_and_currency_factors(spark):
