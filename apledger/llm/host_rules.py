@@ -87,15 +87,21 @@ def _over(limits: Limits) -> F.Column:
 
 
 def beta_prior(rates: DataFrame) -> tuple[float, float]:
-    """The beta distribution with the mean and variance of the hosts' failure rates (columns ``failed`` and ``n``).
+    """The beta distribution from which the hosts' true failure rates seem to come.
 
-    One host, or hosts that agree, give a prior worth the documents of a thousand.
+    ``rates`` has per host the number of documents ``n``, the sum of their
+    failures ``failed`` and the sum of the failures' squares ``squares``. The rates' spread is taken from pairs
+    of documents of the same host, as one document's luck says nothing about another's. What
+    hosts of few documents differ by chance alone therefore does not count. Hosts that
+    agree, or have one document each, give a prior worth the documents of a thousand.
     """
-    share = F.col("failed") / F.col("n")
-    mean, spread = rates.agg(F.avg(share), F.var_pop(share)).first()
+    pairs = (F.col("failed") * F.col("failed") - F.col("squares")) / (F.col("n") * (F.col("n") - 1.0))
+    share, several = F.col("failed") / F.col("n"), F.col("n") > 1
+    mean, level, product = rates.agg(F.avg(share), F.avg(F.when(several, share)), F.avg(F.when(several, pairs))).first()
     if mean is None:
         return 1.0, 1.0
     mean = min(max(mean, 0.001), 0.999)
+    spread = 0.0 if level is None else product - level**2
     weight = min(max(mean * (1 - mean) / max(spread, 1e-9) - 1, 1.0), 1000.0)
     return mean * weight, (1 - mean) * weight
 
@@ -114,8 +120,8 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     measured = cut(text_measures(rows).withColumn("base_failed", failed))
     hosts = cut(measured.groupBy("host").agg(
-        F.sum((F.col("base_failed") | _over(PLAIN)).cast("long")).alias("failed"), F.count("*").alias("n")))
-    alpha, beta = beta_prior(hosts)
+        F.sum((F.col("base_failed") | _over(PLAIN)).cast("double")).alias("failed"), F.count("*").alias("n")))
+    alpha, beta = beta_prior(hosts.withColumn("squares", F.col("failed")))
     rate = (F.col("failed") + alpha) / (F.col("n") + alpha + beta)
     verdicts = hosts.select("host", rate.alias("host_failure_rate"))
     over = F.when(F.col("host_failure_rate") > POOR_HOST, _over(STRICT)).otherwise(_over(PLAIN))

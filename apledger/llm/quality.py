@@ -57,7 +57,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame, host: str = "sourc
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). ``evidence`` is
     the classifier's chance that the document is good, ``site_quality`` the
-    posterior of its section, ``score`` both together. Null hosts and paths count
+    posterior of its section without the document itself, ``score`` both together. Null hosts and paths count
     as ones named ''. Null and empty texts are judged by their measures, which
     are 0. If no labels, or only one kind, are given, every document is kept.
     Repeated rows are judged alike; an empty table gives an empty result; other columns are ignored.
@@ -74,14 +74,18 @@ def classify_quality(documents: DataFrame, labels: DataFrame, host: str = "sourc
     model = LogisticRegression(regParam=1e-4, maxIter=50).fit(sample)
     judged = model.transform(measured).select("doc_id", "host", "path", vector_to_array("probability")[1].alias("evidence"))
 
-    sections = cut(judged.groupBy("host", "path").agg(F.sum("evidence").alias("good"), F.count("*").alias("n")))
-    hosts = cut(sections.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n")))
-    a, b = beta_prior(hosts.select(F.col("host_good").alias("failed"), F.col("host_n").alias("n")))
-    host_quality = (F.col("host_good") + a) / (F.col("host_n") + a + b)
-    site_quality = (F.col("good") + (a + b) * host_quality) / (F.col("n") + a + b)
-    sites = join_table(sections, hosts, "host").select("host", "path", site_quality.alias("site_quality"))
+    squares = F.sum(F.col("evidence") * F.col("evidence"))
+    sections = cut(judged.groupBy("host", "path").agg(F.sum("evidence").alias("good"), squares.alias("squares"), F.count("*").alias("n")))
+    hosts = cut(sections.groupBy("host").agg(
+        F.sum("good").alias("host_good"), F.sum("squares").alias("squares"), F.sum("n").alias("host_n")))
+    a, b = beta_prior(hosts.select(F.col("host_good").alias("failed"), "squares", F.col("host_n").alias("n")))
+    sites = cut(join_table(sections.drop("squares"), hosts.drop("squares"), "host"))
+    # The others of the site: a document's own evidence is weighed once, below.
+    host_quality = (F.col("host_good") - F.col("evidence") + a) / (F.col("host_n") - 1 + a + b)
+    site_quality = (F.col("good") - F.col("evidence") + (a + b) * host_quality) / (F.col("n") - 1 + a + b)
+    placed = join_table(judged, sites, ["host", "path"]).select("doc_id", "host", "path", "evidence", site_quality.alias("site_quality"))
     weighed = _log_odds(F.col("evidence")) + _log_odds(F.col("site_quality")) - _log_odds(F.lit(counted["good"]))
-    return join_table(judged, cut(sites), ["host", "path"]).withColumn("score", 1 / (1 + F.exp(-weighed))).withColumn("kept", F.col("score") >= GOOD)
+    return placed.withColumn("score", 1 / (1 + F.exp(-weighed))).withColumn("kept", F.col("score") >= GOOD)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

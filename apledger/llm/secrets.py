@@ -26,17 +26,17 @@ from pyspark.sql import functions as F
 
 from apledger.llm.storage import cut, read_corpus
 
+#: Characters that a token needs for the tests to say anything.
+SHORTEST = 16
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 PATTERNS = {
     "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]+",
     "hex": r"[0-9a-f]{32,}",
-    "random": r"[A-Za-z0-9+/_=-]{20,}",
+    "random": rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}",
 }
 FALSE_SHARE = 0.01
-#: Characters that a token needs for the tests to say anything.
-SHORTEST = 16
 #: A token whose order is less likely than this under randomness follows a pattern.
 PATTERNED = 0.001
 REDACTED = "[secret]"
@@ -208,7 +208,9 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     Overlapping secrets are replaced as one. Texts without secrets, null ones included, are unchanged.
     """
     limits = p_value_limits(cut(_scanned(documents.select("text")).select("tested")))
-    spans = _scanned(documents.select(*documents.columns)).withColumn("known", _reported(limits))
+    # The scan adds columns of its own, so others go through it under names that cannot clash with them.
+    plain = documents.toDF(*(c if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)))
+    spans = _scanned(plain).withColumn("known", _reported(limits))
     clean = F.expr(f"""
         aggregate(known, struct(1 AS at, '' AS done),
             (a, s) -> struct(
@@ -216,7 +218,7 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
                 CASE WHEN s.start + 1 >= a.at THEN concat(a.done, substring(text, a.at, s.start + 1 - a.at), '{REDACTED}')
                      ELSE a.done END AS done),
             a -> concat(a.done, substring(text, a.at, char_length(text))))""")
-    return spans.withColumn("text", F.when(F.size("known") > 0, clean).otherwise(F.col("text"))).select(*documents.columns)
+    return spans.withColumn("text", F.when(F.size("known") > 0, clean).otherwise(F.col("text"))).select(*plain.columns).toDF(*documents.columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,12 +129,15 @@ def hashed_shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
-def hashed_units(texts: pa.Array) -> Iterator[tuple]:
-    """Yield (first row, row, start, stop, words, hash) of the lines and sentences of a text column.
+def hashed_units(texts: pa.Array, shortest: int) -> Iterator[tuple]:
+    """Yield (first row, row, start, stop, words, hash) of the lines and sentences of a text column, short ones joined to runs.
 
     A unit ends at a line break, or at a blank after a full stop, exclamation or
     question mark. It reaches from its first word to its last; ``start`` and
     ``stop`` count characters within the row's text.
+
+    A unit of fewer than ``shortest`` words is joined with as many units after it as that many
+    words take, and once more with those before it, so that runs overlap. Where the text has too few on one side, there is no such run.
     """
     for first, data, edges in passes(texts):
         starts, ends = _word_edges(data, edges)
@@ -150,5 +153,13 @@ def hashed_units(texts: pa.Array) -> Iterator[tuple]:
         # UTF-8 bytes 10xxxxxx continue a character.
         characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
         base = characters[edges[row[begin]]]
-        yield (first, row[begin], characters[starts[begin]] - base, characters[ends[end - 1]] - base,
-               end - begin, _hash_runs(hashes, begin, end))
+        owner = row[begin]
+        after = np.maximum(np.arange(len(begin)), np.searchsorted(end, begin + shortest))
+        before = np.searchsorted(begin, end - shortest, side="right") - 1
+        ahead = np.flatnonzero((after < len(begin)) & (owner[np.minimum(after, len(begin) - 1)] == owner))
+        back = np.flatnonzero((end - begin < shortest) & (before >= 0) & (owner[np.maximum(before, 0)] == owner))
+        # The first and the last unit of a run can both stand for it.
+        runs = np.unique(np.concatenate((ahead * len(begin) + after[ahead], before[back] * len(begin) + back)))
+        opening, closing = np.divmod(runs, len(begin))
+        yield (first, owner[opening], characters[starts[begin[opening]]] - base[opening], characters[ends[end[closing] - 1]] - base[opening],
+               end[closing] - begin[opening], _hash_runs(hashes, begin[opening], end[closing]))

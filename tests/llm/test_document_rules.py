@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from llm.corpora import ODD, WORD, documents, prose
+from pyspark.sql import functions as F
 
-from apledger.llm.host_rules import judge_documents, text_measures
+from apledger.llm.host_rules import beta_prior, judge_documents, text_measures
 from apledger.llm.mixing import mix_documents, plan_mix, route, source_targets
 from apledger.llm.quality import classify_quality
 
@@ -82,3 +84,15 @@ def test_the_mix_reaches_its_targets_and_repeats(spark):
 
 def test_an_empty_plan_offers_nothing(spark):
     assert plan_mix(spark.createDataFrame([], "doc_id long, sources array<string>, size long")).sources.count() == 0
+
+
+def test_equal_hosts_get_nearly_the_common_rate(spark):
+    alike = spark.createDataFrame([(float(i % 10 < 3), 1) for i in range(3000)], "failed double, n long")
+    a, b = beta_prior(alike.withColumn("squares", F.col("failed")))
+    assert (1 + a) / (1 + a + b) == pytest.approx(0.3, abs=0.01)
+    rng = np.random.default_rng(11)
+    rates = rng.beta(2, 6, 4000)
+    n = rng.integers(1, 12, 4000)
+    rows = [(float(f), int(k)) for f, k in zip(rng.binomial(n, rates), n, strict=True)]
+    a, b = beta_prior(spark.createDataFrame(rows, "failed double, n long").withColumn("squares", F.col("failed")))
+    assert a / (a + b) == pytest.approx(0.25, abs=0.02) and a + b == pytest.approx(8, rel=0.3)

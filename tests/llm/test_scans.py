@@ -70,6 +70,20 @@ def test_repeated_passages_stay_once(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_short_lines_go_only_where_a_run_of_them_repeats(spark):
+    menu = "Soup of the day\nBread\nGreen salad\nFish and chips\nTea"
+    rows = [(1, f"Welcome in\n{menu}\nOpen daily"), (2, f"Another place far away\n{menu}\nClosed on Mondays and on every other holiday"),
+            (3, "Bread\nButter"), (4, "Bread\nMilk"), (None, f"{menu}\nBread")]
+    frame = documents(spark, rows)
+    found = repeated_passages(frame)
+    texts = dict((r[0], r[1]) for r in rows)
+    gone = {i for r in found.where("doc_id = 2").collect() for i in range(r.start, r.stop)}
+    start = texts[2].index(menu)
+    assert gone == set(range(start, start + len(menu))) and found.where("doc_id in (1, 3, 4)").count() == 0
+    left = {r.doc_id: r.text for r in remove_passages(frame, found).collect()}
+    assert left == texts | {2: texts[2].replace(menu, "")}
+
+
 def test_secrets_are_found_by_form_and_redacted(spark):
     key = "AKIA" + "Q7" * 8
     text = f"ünï Password: 'hunter2hunter2' and {key}, token=short; secret: token:abcdefghij " + "0a" * 16
@@ -78,7 +92,9 @@ def test_secrets_are_found_by_form_and_redacted(spark):
     assert (got[1].n_assign, got[1].n_access, got[1].n_hex, got[2].n_assign, got[902].spans) == (1, 1, 1, 1, "")
     kinds = [(s.split(":")[0], text[int(s.split(":")[1]) : int(s.split(":")[2])]) for s in got[1].known_spans.split(",")]
     assert kinds == [("assign", "Password: 'hunter2hunter2"), ("access", key), ("hex", "0a" * 16)]
-    clean = {r.doc_id: r.text for r in redact_secrets(frame).collect()}
+    redacted = redact_secrets(frame.withColumns({c: F.lit(1) for c in ("known", "tested", "hex_found", "random_rest")}))
+    assert redacted.columns == [*frame.columns, "known", "tested", "hex_found", "random_rest"]
+    clean = {r.doc_id: r.text for r in redacted.collect()}
     assert clean[1] == "ünï [secret]' and [secret], token=short; secret: token:abcdefghij [secret]"
     assert clean[901] is None and clean[906] == ODD[6][1]
     assert find_secrets(documents(spark, [])).count() == redact_secrets(documents(spark, [])).count() == 0
@@ -97,6 +113,15 @@ def test_random_tokens_stand_out_from_ordinary_and_patterned_ones(spark):
     assert len(found) >= 50 and max(found) < len(keys)
 
 
+def test_short_random_tokens_are_left_to_the_false_discovery_control(spark):
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.sample(letters, 17)) + "7" for _ in range(300)]
+    rows = [(i, f"see {t} here") for i, t in enumerate(keys)] + [(1000 + i, f"see section{i}ofsections here") for i in range(100)]
+    found = {r.doc_id for r in find_secrets(documents(spark, rows)).where("spans like 'random%'").collect()}
+    assert len(found) > 100 and max(found) < 1000
+
+
 def test_the_longest_rule_decides_and_trees_decide_the_rest(spark):
     rules = (Rule("allow", "good.org", "/"), Rule("block", "bad.org", "/"), Rule("allow", "www.bad.org", "/faq/"))
     rows = [(i, f"https://s{i}.good.org/articles/{'abcdefgh'[i % 8]}") for i in range(150)]
