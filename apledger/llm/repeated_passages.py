@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apledger.llm.storage import cut, join_table, read_corpus
+from apledger.llm.storage import cut, read_corpus
 from apledger.llm.words import hashed_units
 
 #: Words that a repeated unit, or a run of shorter ones, must have.
@@ -52,7 +52,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("first_doc_id"), F.col("start").alias("first_start"))
     repeated = cut(units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
     others = ~(F.col("doc_id").eqNullSafe(F.col("first.first_doc_id")) & (F.col("start") == F.col("first.first_start")))
-    return join_table(units, repeated, "digest", "inner").where(others).select("doc_id", "start", "stop", "n_words", "first.first_doc_id", "first.first_start")
+    return units.join(repeated, "digest").where(others).select("doc_id", "start", "stop", "n_words", "first.first_doc_id", "first.first_start")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
