@@ -55,6 +55,20 @@ def test_base_scores_are_exact_and_the_model_is_better_on_held_out_texts(spark):
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("between", [0, 1])
+def test_words_seen_together_are_likelier_than_words_seen_apart(spark, between):
+    # Made-up words of one ending, equally frequent. Half of them are always followed by a partner of their own, at once or after another word.
+    def text(seed: int, shift: int, n: int) -> str:
+        fillers = iter(prose(seed, n, 50).split())
+        order = [(seed * 5 + k * k) % 8 for k in range(n)]
+        return " ".join(" ".join([f"k{i}on", *[next(fillers)] * between, f"m{(i + shift) % 8}on"]) for i in order)
+
+    rows = [(i, text(i, 0, 40)) for i in range(200)] + [(1000, text(1000, 0, 20)), (1001, text(1000, 3, 20))]
+    together, apart = score_texts(documents(spark, rows), F.col("doc_id") < 1000).where("not trained").orderBy("doc_id").collect()
+    assert together.base_score == pytest.approx(apart.base_score, rel=0.02)
+    assert together.score > apart.score + 5
+
+
 def test_nothing_to_learn_from_leaves_all_words_unknown(spark):
     got = score_texts(documents(spark, [(1, "a b"), (None, None)]), F.lit(False)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(1, 0, 0), (3, 0, 0)]
