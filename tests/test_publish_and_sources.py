@@ -16,7 +16,7 @@ from apledger.sources.catalog import CatalogError, require_locations, resolve_lo
 from apledger.sources.conform import conform_schema, conform_sources, fill_constants
 from apledger.sources.files import read_lookup_csv, read_typed_csv, scan_sources
 from apledger.sources.located import EXTRACTS, located_tables
-from apledger.sources.publish import finished_versions, publish_version, read_published
+from apledger.sources.publish import checkpointed, finished_versions, publish_version, read_published
 from apledger.schemas import SCOPE_RULES
 from builders import table
 from oracle import spark_bag
@@ -150,3 +150,14 @@ def test_located_tables_share_a_scan_or_take_the_folder_of_their_source(spark, t
     both = spark.createDataFrame([*places, ("cedar", "vendor_master", f"{tmp_path}/cedar")], columns).replace(f"{tmp_path}/shared", f"{tmp_path}/cedar")
     with pytest.raises(ValueError, match="no column source"):
         located_tables(spark, both, profiles)
+
+
+def test_intermediate_rows_take_little_disk(spark):
+    """Wide rows that repeat their values are kept in a fraction of their own size, and come back whole."""
+    texts = [F.concat(F.lit(f"value {k} of "), (F.col("id") % 7).cast("string")).alias(f"c{k}") for k in range(60)]
+    wide = spark.range(20_000).select("id", *texts)
+    kept = checkpointed(wide)
+    folders = {os.path.dirname(f.removeprefix("file:")) for f in kept.inputFiles()}
+    size = sum(os.path.getsize(os.path.join(d, f)) for d in folders for f in os.listdir(d))
+    assert folders and size < 2_000_000 < 20_000 * 60 * 12
+    assert kept.dtypes == wide.dtypes and kept.exceptAll(wide).isEmpty() and kept.count() == 20_000
