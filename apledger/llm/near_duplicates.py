@@ -11,10 +11,10 @@ more are linked; every chain of links is one group. The steps:
    all with all, so a bucket with a third of the corpus stays linear.
 3. Compare signatures first and confirm what remains on the full shingle sets.
 4. Find the connected components.
-5. Settle the buckets that still span several components. Of their nodes, only
-   the shingles that occur in more than one component matter, and each node needs
-   enough of them to be alike to any other. Two sets that are alike share one
-   among their rarest, so nodes are paired by those and no pair is lost.
+5. Settle the buckets that still span several components. Their nodes are described
+   by how they differ from what most of them have. Edits of one text then have little in
+   common, however alike they are. Two sets that are alike, but both far from the centre,
+   share one among their rarest differences, so nodes are paired by those and no pair is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apledger.llm.components import connected_components
-from apledger.llm.storage import cut, join_table, read_corpus, rows_with_keys, with_frugal_tasks, without_rejected
+from apledger.llm.storage import BROADCAST_KEYS, cut, join_table, read_corpus, rows_with_keys, with_frugal_tasks, without_rejected
 from apledger.llm.words import hashed_shingles, hashed_words, mix
 
 SHINGLE_WORDS = 5
@@ -37,8 +37,10 @@ SIMILARITY = 75
 BANDS, BAND_ROWS = 32, 4
 #: Pairs whose signatures agree on a smaller share are not compared in full; five standard errors below SIMILARITY.
 SIGNATURE_SHARE = 0.55
-#: Nodes are paired within classes of size, each so much wider than the one before.
-CLASS_WIDTH = 1.015
+#: Nodes are paired within classes of their excess over what alike sets may differ by, each so much wider than the one before.
+CLASS_WIDTH = 1.05
+#: What a shared difference is worth against the excess of two nodes.
+_WORTH = 2 * (100 + SIMILARITY)
 
 _RANDOM = np.random.default_rng(7919)
 _FACTORS = _RANDOM.integers(0, 2**63, (BANDS * BAND_ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,13 +102,12 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All shingles of each text, with their number."""
+    """The shingles of each text."""
     for batch in batches:
         sets = list(_sets(batch.column(1)))
-        n = np.array([len(own) for own in sets], dtype=np.int64)
-        nodes = batch.column(0).take(pa.array(np.repeat(np.arange(len(n)), n)))
-        keys = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([nodes, pa.array(np.repeat(n, n)), pa.array(keys)], names=["node", "n_shingles", "key"])
+        offsets = np.cumsum([0, *map(len, sets)])
+        shingles = pa.array(np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), shingles)], names=["node", "shingles"])
 
 
 def _alike_in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,56 +148,74 @@ def _led(shared: DataFrame, sketches: DataFrame) -> DataFrame:
     return best.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _rarest(open_: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rarest shingles of nodes by which they can meet an alike one of another component.
+def _differences(open_: DataFrame, texts: DataFrame) -> DataFrame:
+    """How the sets of open nodes differ from the centre of their family, the shingles that most of its nodes have.
 
-    Gives node, component, n_shingles, key, place and reach. Shingles that lie within
-    one component come first in the order of rarity (``place``) and are left out. Two
-    alike sets share SIMILARITY / (100 + SIMILARITY) of both sizes together, so the
-    number that a node shares with others bounds the size of its partners (``reach``).
+    Gives node, component, family, ``apart`` (shingles that either the node or the centre
+    has, not both), ``size`` of the centre and ``excess``. Two nodes of a family are alike
+    if what they have in common of ``apart`` is worth as much as their excess together
+    (``_WORTH`` for each shingle). Without a centre this is the usual bound on shared shingles.
     """
     found = rows_with_keys(texts, cut(open_.select(F.col("node").alias("doc_id"))), "doc_id")
-    rows = cut(found.mapInArrow(_listed, "node long, n_shingles long, key long").join(open_, "node"))
+    rows = cut(found.mapInArrow(_listed, "node long, shingles array<long>").join(open_, "node"))
+    counts = rows.select("family", F.explode("shingles").alias("key")).groupBy("family", "key").agg(F.count("*").alias("n"))
+    keys = cut(join_table(counts, cut(rows.groupBy("family").agg(F.count("*").alias("nodes"))), "family", "inner").where(2 * F.col("n") > F.col("nodes")))
+    centres = keys.groupBy("family").agg(F.collect_list("key").alias("centre"))
+    placed = rows.join(F.broadcast(centres) if keys.count() <= BROADCAST_KEYS else centres, "family", "left").withColumn(
+        "centre", F.coalesce("centre", F.array().cast("array<long>")))
+    apart = F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))
+    return placed.select("node", "component", "family", F.size("shingles").alias("n_shingles"), F.size("centre").alias("size"), apart.alias("apart")).withColumn(
+        "excess", (100 + SIMILARITY) * F.size("apart") - (100 - SIMILARITY) * F.col("n_shingles"))
+
+
+def _rarest(nodes: DataFrame) -> DataFrame:
+    """The differences by which nodes can meet an alike one of another component, a row for each.
+
+    Differences within one component are left out, the others are taken from the rarest on. The first one
+    that two alike nodes share has all others after it, which bounds the excess of the partner (``room``).
+    """
+    rows = nodes.select("node", "component", "n_shingles", "size", "excess", F.explode("apart").alias("key"), "family").withColumn("key", F.xxhash64("family", "key"))
     spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
-    common = rows.join(spread.select("key", "n"), "key").groupBy("node", "component", "n_shingles").agg(
+    common = rows.join(spread.select("key", "n"), "key").groupBy("node", "component", "n_shingles", "size", "excess").agg(
         F.sort_array(F.collect_set(F.struct("n", "key"))).alias("common"))
-    n, inner = F.col("n_shingles"), F.col("n_shingles") - F.size("common")
-    reach = F.floor((100 + SIMILARITY) * F.size("common") / SIMILARITY) - n
-    most = _left_over(n, F.ceil(SIMILARITY * n / 100)) - inner
-    able = common.where((most > 0) & (100 * reach >= SIMILARITY * n))
-    return able.select("node", "component", "n_shingles", reach.alias("reach"), inner.alias("inner"), F.posexplode(F.slice("common", 1, most.cast("int")))).select(
-        "node", "component", "n_shingles", "reach", (F.col("inner") + F.col("pos")).alias("place"), "col.key")
-
-
-def _left_over(n: F.Column, partner: F.Column) -> F.Column:
-    """How many of a set's ``n`` shingles, in any common order, must hold one that an alike set of at least size ``partner`` has too."""
-    return n - F.ceil(SIMILARITY * (n + partner) / (100 + SIMILARITY)) + 1
+    # A partner is nearest to the centre if it has the centre's size, or the nearest to it that an alike set can have.
+    n, size = F.col("n_shingles"), F.col("size")
+    nearest = F.least(F.greatest(size, F.ceil(SIMILARITY * n / 100)), F.floor(100 * n / SIMILARITY))
+    least = (100 + SIMILARITY) * F.abs(size - nearest) - (100 - SIMILARITY) * nearest
+    return common.select("node", "component", "size", "excess", least.alias("least"), F.size("common").alias("n"), F.posexplode("common")).select(
+        "node", "component", "size", "excess", "col.key", (_WORTH * (F.col("n") - F.col("pos")) - F.col("excess")).alias("room"), "least").where("room >= least")
 
 
-def _size_class(n: F.Column) -> F.Column:
-    return F.floor(F.log(n) / float(np.log(CLASS_WIDTH))).cast("int")
+def _excess_class(excess: F.Column) -> F.Column:
+    return F.floor(F.log(excess + 100 * F.col("size") + 1) / float(np.log(CLASS_WIDTH))).cast("int")
 
 
 def _unsettled(joined: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs (a, b) that may be alike among the nodes whose buckets span several components.
 
-    A node meets larger ones within the classes of size that can be alike to it. Components
-    are paired first, so that the nodes of a large one never meet each other.
+    Chains of such buckets make a family. Its nodes with little excess are alike without a look at their shingles, and the one with the least
+    is alike to each of them. Any other pair shares a rare difference: a node meets those with more excess within classes of
+    it. Components are paired first, so that the nodes of a large one never meet each other.
     """
     spread = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rows = cut(_rarest(cut(joined.join(spread.select("bucket"), "bucket").select("node", "component").distinct()), texts))
-    n, on = F.col("n_shingles"), ["key", "class"]
-    small = rows.where((F.col("place") < _left_over(n, n)) & (F.col("reach") >= n)).select(
-        "key", _size_class(n).alias("class"), "component", "node", "n_shingles", F.col("reach").alias("up_to"))
-    least = F.ceil(SIMILARITY * n / 100)
-    in_class = F.greatest(least, F.floor(F.pow(F.lit(CLASS_WIDTH), F.col("class"))))
-    large = rows.select("*", F.explode(F.sequence(_size_class(least), _size_class(F.least(n, "reach")))).alias("class")).where(
-        F.col("place") < _left_over(n, in_class)).select(
-        *on, F.col("component").alias("other"), F.col("node").alias("larger"), F.col("n_shingles").alias("most"), "reach")
-    facing = small.select(*on, "component").distinct().join(large.select(*on, "other").distinct(), on).where("component <> other")
-    met = small.join(facing, [*on, "component"]).join(large, [*on, "other"])
-    alike = met.where(
-        (n <= F.col("most")) & (100 * n >= SIMILARITY * F.col("most")) & (n <= F.col("reach")) & (F.col("most") <= F.col("up_to")))
+    open_ = cut(joined.join(spread.select("bucket", "low"), "bucket").select("node", "component", "low").distinct())
+    families = connected_components(open_.select(F.col("component").alias("a"), F.col("low").alias("b")))
+    nodes = cut(_differences(cut(open_.select("node", "component").distinct().join(families.toDF("component", "family"), "component")), texts))
+    middle = nodes.groupBy("family").agg(F.min(F.struct("excess", "node", "component")).alias("middle")).where("middle.excess <= 0")
+    near = nodes.join(middle, "family").where("excess + middle.excess <= 0 and component <> middle.component").select("node", F.col("middle.node").alias("larger"))
+
+    rows, on = cut(_rarest(nodes)), ["key", "class"]
+    lowest = F.greatest(F.col("excess"), 1 - F.col("excess"))
+    small = rows.where(F.col("room") >= lowest).select(
+        "key", F.explode(F.sequence(_excess_class(lowest), _excess_class(F.col("room")))).alias("class"), "component", "node", "excess", "room")
+    large = rows.where("excess > 0").select(
+        "key", _excess_class(F.col("excess")).alias("class"), F.col("component").alias("other"), F.col("node").alias("larger"), F.col("excess").alias("more"),
+        F.col("room").alias("up_to"))
+    ones = small.groupBy(*on, "component").agg(F.min("excess").alias("from_one"), F.max("room").alias("to_one"))
+    others = large.groupBy(*on, "other").agg(F.min("more").alias("from_other"), F.max("up_to").alias("to_other"))
+    facing = ones.join(others, on).where("component <> other and from_one <= to_other and from_other <= to_one").select(*on, "component", "other", "from_other", "to_other")
+    met = small.join(facing, [*on, "component"]).where("excess <= to_other and from_other <= room").join(large, [*on, "other"])
+    alike = met.where("excess <= more and more <= room and excess <= up_to").select("node", "larger").union(near)
     return alike.select(F.greatest("node", "larger").alias("a"), F.least("node", "larger").alias("b")).distinct()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from llm.corpora import ODD, WORD, documents, edited, prose
 
 from apledger.llm.components import connected_components
-from apledger.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from apledger.llm.near_duplicates import _unsettled, near_duplicate_groups, one_of_each_group
 
 
 def _shingles(text: str | None) -> set:
@@ -88,3 +88,21 @@ def test_a_text_joins_a_large_group_through_its_only_near_member(spark):
     assert all(sum(b == 1000 + i for _, b in alike) == 1 for i in range(0, 200, 5))
     expected = _components(sets, alike)
     assert {r.doc_id: r.component_id for r in near_duplicate_groups(documents(spark, rows)).collect()} == expected
+
+
+def test_edits_of_one_text_are_not_paired_all_with_all(spark):
+    """Made-up edits of one text: a group of light ones and strays with more edits, of which one has a copy with a word more."""
+    base = prose(13, 300, 5000).split()
+
+    def edits(seed: int, n: int) -> str:
+        places = {(seed * 37 + 61 * k) % 300 for k in range(n)}
+        return " ".join(f"e{seed}x{i}" if i in places else w for i, w in enumerate(base))
+
+    rows = [(i, edits(i, 3)) for i in range(120)] + [(1000 + i, edits(1000 + i, 7)) for i in range(40)]
+    rows.append((2000, rows[-1][1] + " more"))
+    sets = {i: _shingles(text) for i, text in rows}
+    component = {i: 0 if i < 120 else i for i in sets}
+    alike = {(b, a) for a in sets for b in sets if a < b and component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    joined = spark.createDataFrame([(1, i, c) for i, c in component.items()], "bucket long, node long, component long")
+    pairs = {(r.a, r.b) for r in _unsettled(joined, documents(spark, rows).select("doc_id", "text")).collect()}
+    assert (2000, 1039) in alike and alike <= pairs and len(pairs) < len(alike) + 1000
