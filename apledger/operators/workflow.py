document_workflow: join documents to their workflows once

Symptom: document_workflow shuffled more than it read, 9 MB written and 12 MB read on the small input.
Evidence: the plan held the joins of headers, links and work items twice (6 sort-merge joins, 21 exchanges), once for documents with a workflow and once for those without; their filters differ, so Spark could not reuse the shuffles.
Fix: the joined documents, with the needed columns only, are kept as Parquet before they part, as the ledger does with its rows.
Effect: at 1 GB of input CPU 448 -> 385 s, shuffle 1.05 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 189 -> 120 MB; at 6 GB of input CPU 1316 -> 1000 s, shuffle 6.18 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.45 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 478 MB; with hot keys, at 1 GB of input CPU 442 -> 337 s, shuffle 0.97 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 120 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from apledger import config
 from apledger.functions import expressions as E
 from apledger.operators.relational import bounded_broadcast, latest_per_key, null_safe_join_key
+from apledger.sources.publish import checkpointed
 
 OBJECT = ["source", "object_key"]
 ITEM_COLUMNS = ["work_item_id", "work_item_type", "work_item_status", "task_id", "task_text",
@@ -124,7 +125,9 @@ def collapse_documents(rows: DataFrame, tiebreak=()) -> DataFrame:
     """Rows without a workflow, and one row per document of the others.
 
     Only rows with a workflow are ranked, so a document with very many other lines fills no task.
+    Both parts read ``rows`` as kept once, where each would otherwise join documents and workflows anew.
     """
+    rows = checkpointed(rows)
     with_workflow = F.col("workflow_id").isNotNull()
     return rows.where(~with_workflow).unionByName(latest_per_document(rows.where(with_workflow), tiebreak))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,17 +190,19 @@ FROM latest_item
 """
 
 
-def document_workflow_frame(spark: SparkSession, data_dir: str, as_of=None):
+def document_workflow_frame(spark: SparkSession, data_dir: str, as_of=None, columns: Sequence[str] = ()):
+    """The tables, and each document's header key, workflow, work item and ``columns``, same-numbered documents with workflows collapsed."""
     t, keys = _normalised(spark, data_dir, as_of)
     attached = W.attach_object_workflow(keys, t.workflow_links, t.work_items)
-    return t, W.collapse_documents(attached)
+    return t, W.collapse_documents(attached.select(*dict.fromkeys([*HEADER_KEY, "workflow_id", "work_item_id", *columns])))
 
 
 def document_workflow(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Each keyed document with its latest approval workflow and work item,
     same-numbered documents with workflows collapsed to one."""
-    _, docs = document_workflow_frame(spark, data_dir, as_of)
-    return docs.select(*HEADER_KEY, "object_key", *WORKFLOW_COLUMNS)
+    columns = ["object_key", *WORKFLOW_COLUMNS]
+    _, docs = document_workflow_frame(spark, data_dir, as_of, columns)
+    return docs.select(*HEADER_KEY, *columns)
 
 
 DOCUMENT_WORKFLOW_SQL = _DOC_WF + " SELECT * FROM document_workflow"
@@ -221,7 +225,7 @@ WHERE d.work_item_id IS NOT NULL
 
 def agent_pending_items(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per agent: documents whose latest approval step waits for that agent."""
-    t, docs = document_workflow_frame(spark, data_dir, as_of)
+    t, docs = document_workflow_frame(spark, data_dir, as_of, ["work_item_status"])
     pending = docs.where(F.col("work_item_status").isin(list(config.PENDING_STATUSES)))
     agents = W.expand_agents(pending, t.work_item_agents).where(F.col("agent_id").isNotNull())
     return agents.groupBy("agent_id").agg(

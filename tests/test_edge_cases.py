@@ -402,3 +402,16 @@ def test_only_each_tasks_winners_are_shuffled_for_the_ranking(spark):
     rows = spark.createDataFrame([("alder", "C001", "1", "2025", False, "5", "6")], "source string, company string, doc_no string, fiscal_year string, parked boolean, workflow_id string, work_item_id string")
     plan = W.latest_per_document(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_documents_meet_their_workflows_once_before_they_part(spark):
+    heads = table(spark, "doc_headers", [
+        header(doc_no="A", reference_key="K1"), header(doc_no="A", reference_key="K1", fiscal_year="2024"),
+        header(doc_no="B", reference_key="K2"), header(doc_no="B", reference_key="K2"), header(doc_no=None, reference_key="K1"), header(reference_key=None)])
+    link, step = _wf("K1")
+    attached = W.attach_object_workflow(M.normalised_reference_keys(heads), table(spark, "workflow_links", [link]), table(spark, "work_items", [step]))
+    collapsed = W.collapse_documents(attached)
+    assert "Join" not in collapsed._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter((r.doc_no, r.fiscal_year, r.workflow_id) for r in collapsed.collect()) == Counter(
+        [("A", "2025", link["workflow_id"]), (None, "2025", link["workflow_id"]), ("B", "2025", None), ("B", "2025", None)])
+    assert W.collapse_documents(attached.limit(0)).count() == 0
