ledger_completeness: carry only details that can decide between lines

Symptom: ledger_completeness shuffled far more than it read, 109 MB written and 112 MB read on the small input.
Evidence: whole lines and headers passed through the shuffles for the invoice match, the suppression groups, the vendors and the workflows, although their details matter only where two lines agree in all columns that the ledger compares first.
Fix: documents without such lines get NULL for these details when lines and headers are joined; the others keep whole rows, so the same line is reported as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2212 -> 1965 s, shuffle 12.15 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 348 -> 591 MB; at 6 GB of input CPU 8842 -> 7560 s, shuffle 83.11 -> 55.64 GB, spill 0.00 -> 0.00 GB, read 22.33 -> 21.09 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 738 -> 806 MB; with hot keys, at 1 GB of input CPU 2126 -> 2018 s, shuffle 12.02 -> 8.40 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.43 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 348 -> 595 MB.

@@ -18,13 +18,26 @@ from apledger.operators import merge as M
 from apledger.operators import scope as S
 from apledger.operators import spend as SP
 from apledger.operators.ledger import (
-    LINE_ID, LedgerInputs, attributed_lines, configured, enriched_invoice_lines, group_required, invoice_headers,
+    FIRST_COLUMNS, LINE_ID, LedgerInputs, attributed_lines, configured, enriched_invoice_lines, group_required, invoice_headers,
     with_vendor_verdict)
 from apledger.operators.relational import null_safe_join_key
 from apledger.schemas import DOC_KEY, LINE_KEY
 from apledger.sources.publish import checkpointed
 
 
+def joined_to_headers(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """``lines`` under their headers, with NULL for details that cannot decide which line is reported.
+
+    The ledger compares whole rows only where lines agree in ``FIRST_COLUMNS``. Documents with such lines keep all
+    details; those of the others would only make the shuffles of the later steps larger.
+    """
+    used = {LINE_ID, "source", "vendor_no", "reference_key", *FIRST_COLUMNS}
+    alike = lines.groupBy("source", *(c for c in FIRST_COLUMNS if c in lines.columns)).agg(F.count(F.lit(1)).alias("_lines"))
+    tied = alike.where("_lines > 1").select(*DOC_KEY, F.lit(True).alias("_tied")).distinct()
+    items = lines.join(heads.join(tied, DOC_KEY, "left"), DOC_KEY)
+    return items.withColumns({c: F.when(F.col("_tied"), F.col(c)) for c in items.columns if c not in used}).drop("_tied")
+
+
 def line_fates(inputs: LedgerInputs, profiles: Sequence[config.SourceProfile] = config.DEFAULT_PROFILES, as_of=None) -> DataFrame:
     """Each distinct merged vendor line with its number and its ``fate``.
 
@@ -37,7 +50,7 @@ def line_fates(inputs: LedgerInputs, profiles: Sequence[config.SourceProfile] =
     # The numbers are stored with the lines: computed anew they could differ.
     lines = checkpointed(merged.distinct().withColumn(LINE_ID, F.monotonically_increasing_id()))
     heads = invoice_headers(inputs, profiles, as_of).distinct()
-    classified = checkpointed(SP.classify_spend(lines.join(heads, DOC_KEY), enriched_invoice_lines(inputs), profiles))
+    classified = checkpointed(SP.classify_spend(joined_to_headers(lines, heads), enriched_invoice_lines(inputs), profiles))
     kept = attributed_lines(classified, inputs).select(LINE_ID).distinct()
 
     def seen(rows: DataFrame, keys: list[str], flag: str) -> DataFrame:
