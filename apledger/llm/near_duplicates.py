@@ -257,7 +257,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     signed = cut(texts.mapInArrow(_signatures, _SIGNATURES))
 
     sets = signed.where("n_shingles > 0 and doc_id is not null")
-    nodes = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
+    nodes = sets.groupBy("digest").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
     sketched = sets.withColumnRenamed("doc_id", "node").join(nodes, ["digest", "node"]).dropDuplicates(["node"])
     buckets = sketched.select("node", F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -269,7 +269,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     joined = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     groups = _settle(_unsettled(joined, texts), sketches, texts, links, groups)
 
-    named = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
+    # Only texts with a document besides the one that names their group need that name. They are kept before the join: straight from
+    # their grouping they would have its partitions already, and Spark could not split the copies of a very common text over tasks.
+    named = cut(nodes.join(groups, "node", "left").select("digest", "last", F.coalesce("component", "node").alias("component")).where(
+        "last <> component").select("digest", "component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return signed.join(named, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),

@@ -47,6 +47,16 @@ def test_rows_without_an_id_are_kept_and_an_empty_table_gives_nothing(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_copies_of_a_common_text_can_be_split_over_tasks(spark):
+    common, rare = prose(0, 60), prose(1, 60)
+    rows = [*((i, common) for i in range(5, 25)), (5, common), (2, rare), (2, rare), (30, edited(rare, 30)), (3, prose(2, 60)), (None, common), (4, None), (4, "")]
+    groups = near_duplicate_groups(documents(spark, rows))
+    # Spark splits a common key only if both sides of the join are dealt out for it, not where one was grouped by it.
+    assert "Aggregate" not in groups._jdf.queryExecution().optimizedPlan().toString()
+    found = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in groups.collect())
+    assert found == sorted([*((i, 5, i == 5) for i in range(5, 25)), (5, 5, True), (2, 2, True), (2, 2, True), (30, 2, False), (3, 3, True), (0, 0, True), (4, 4, True), (4, 4, True)])
+
+
 def test_one_document_of_each_group_stays_with_all_columns(spark):
     frame = documents(spark, [(1, prose(1, 80)), (2, prose(1, 80)), (3, prose(3, 80)), (3, prose(3, 80)), (None, "x"), (4, None), (5, None)])
     kept = one_of_each_group(frame)
